@@ -200,3 +200,13 @@ SELECT ts AS timestamp, vehicle_id,
   round(77.5 + (('0x' || substr(md5('42|lon|' || key), 1, 8))::BIGINT / 4294967296), 5) AS lon
 FROM k
 """
+
+SYNTHESIZE_GRID_READINGS_SQL = f"""
+WITH m AS ({CORRELATED_ENGINE_TEMP_SQL}),
+c AS (SELECT m.*, CAST(n AS INTEGER) AS copy,
+             {_TICK} || '|' || CAST(n AS VARCHAR) AS g2 FROM m, range(1, 33) AS r(n))
+SELECT vehicle_id, event_time, copy,
+       CASE WHEN {_u('spike', 'g2')} < 0.05 THEN 120 * {_u('spike_value', 'g2')} ELSE CAST(speed AS DOUBLE) END AS speed,
+       distance, fuel_consumed, engine_temp
+FROM c
+"""

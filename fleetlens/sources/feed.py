@@ -148,3 +148,41 @@ def read_ingested(spark, out_dir: str, outcome: str) -> DataFrame:
     if outcome == "valid":
         return df.select(*READINGS_COLUMNS)
     return df.select(*QUARANTINE_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PARSED_LINES_SQL = r"""
+WITH l AS (
+  SELECT line_id, file_name, line_no, line, regexp_replace(line, '\r$', '') AS text FROM feed_lines
+), s AS (
+  SELECT *, [regexp_replace(trim(p), '^"(.*)"$', '\1') FOR p IN string_split(text, ',')] AS fs
+  FROM l WHERE text <> '' AND text <> 'timestamp,vehicle_id,speed,engine_temp,fuel_level,lat,lon'
+), c AS (
+  SELECT *,
+    len(fs) = 7 AS count_ok,
+    len(fs) = 7 AND regexp_full_match(fs[1], '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+      AND try_strptime(fs[1], '%Y-%m-%d %H:%M:%S') IS NOT NULL AS ts_ok,
+    len(fs) = 7 AND fs[2] <> '' AS vehicle_ok,
+    len(fs) = 7
+      AND list_bool_and([f = '' OR (regexp_full_match(f, '[+-]?\d+') AND TRY_CAST(f AS INTEGER) IS NOT NULL)
+                         FOR f IN fs[3:5]])
+      AND list_bool_and([f = '' OR regexp_full_match(f, '[+-]?(\d+\.?\d*|\.\d+)') FOR f IN fs[6:7]]) AS numbers_ok
+  FROM s
+)
+SELECT *, CASE WHEN NOT count_ok THEN 'field_count' WHEN NOT ts_ok THEN 'bad_timestamp'
+               WHEN NOT vehicle_ok THEN 'missing_vehicle' WHEN NOT numbers_ok THEN 'bad_number' END AS reason
+FROM c
+"""
+
+INGEST_FEED_CSV_SQL = f"""
+SELECT line_id, file_name, line_no, CAST(strptime(fs[1], '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS event_time,
+       fs[2] AS vehicle_id, CAST(nullif(fs[3], '') AS INTEGER) AS speed, CAST(nullif(fs[4], '') AS INTEGER) AS engine_temp,
+       CAST(nullif(fs[5], '') AS INTEGER) AS fuel_level, CAST(nullif(fs[6], '') AS DOUBLE) AS lat,
+       CAST(nullif(fs[7], '') AS DOUBLE) AS lon
+FROM ({_PARSED_LINES_SQL}) p WHERE reason IS NULL
+"""
+
+FEED_QUARANTINE_SQL = f"""
+SELECT line_id, file_name, line_no, line, reason FROM ({_PARSED_LINES_SQL}) p WHERE reason IS NOT NULL
+"""

@@ -7,6 +7,9 @@ message; later deliveries are dropped. State is kept until the arrival
 watermark has moved ``horizon`` past the first delivery, then forgotten.
 Spark groups each batch by ``msg_id`` (one shuffle) and keeps the state in its
 checkpointed state store, so a restart never emits a message twice.
+
+Timestamps cross into Python as plain microsecond counts and are restored
+afterwards, which keeps the per-message conversion cheap.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlens.streaming.time import as_instant
@@ -24,6 +28,7 @@ HORIZON = "24 hours"
 ARRIVAL_DISORDER = "1 minute"
 _ARRIVAL = "_arrival_us"
 _STATE_SCHEMA = "first_arrival_us long"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def _interval_micros(text: str) -> int:
@@ -37,33 +42,59 @@ def _first_delivery(columns: list[str], horizon_us: int):
         if state.hasTimedOut:
             state.remove()
             return
-        frames = list(batches)
         if state.exists:
+            for _ in batches:
+                pass
+            return
+        best = None
+        best_us = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            i = int(pdf[_ARRIVAL].to_numpy().argmin())
+            us = int(pdf[_ARRIVAL].iat[i])
+            if best_us is None or us < best_us:
+                best, best_us = pdf.iloc[i : i + 1], us
+        if best is None:
             return
-        rows = pd.concat(frames, ignore_index=True)
-        first = rows.sort_values(_ARRIVAL, kind="stable").head(1)
-        first_us = int(first[_ARRIVAL].iloc[0])
-        state.update((first_us,))
-        state.setTimeoutTimestamp((first_us + horizon_us) // 1000)
-        yield first[columns]
+        state.update((best_us,))
+        state.setTimeoutTimestamp((best_us + horizon_us) // 1000)
+        yield best[columns]
 
     return step
 
 
+def _to_micros(schema: T.StructType) -> tuple[list, T.StructType, list]:
+    """Columns with wall-clock timestamps as microsecond counts, and the way back."""
+    fwd, back, fields = [], [], []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.TimestampNTZType):
+            fwd.append(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), F.col(f.name)).alias(f.name))
+            back.append(F.timestamp_add("MICROSECOND", F.col(f.name), F.expr(_EPOCH)).alias(f.name))
+            fields.append(T.StructField(f.name, T.LongType()))
+        else:
+            fwd.append(F.col(f.name))
+            back.append(F.col(f.name))
+            fields.append(f)
+    return fwd, T.StructType(fields), back
+
+
 def first_deliveries(
     stream: DataFrame, key: str = "msg_id", horizon: str = HORIZON, disorder: str = ARRIVAL_DISORDER
 ) -> DataFrame:
     """The earliest delivery of each message, emitted once; later deliveries within ``horizon`` dropped."""
-    columns = stream.columns
+    fwd, plain_schema, back = _to_micros(stream.schema)
+    columns = plain_schema.fieldNames()
     prepared = (
         stream.withColumn("_arrival", as_instant("received_at"))
-        .withColumn(_ARRIVAL, F.unix_micros("_arrival"))
         .withWatermark("_arrival", disorder)
+        .select(*fwd, "_arrival", F.unix_micros("_arrival").alias(_ARRIVAL))
     )
-    return prepared.groupBy(key).applyInPandasWithState(
+    deduped = prepared.groupBy(key).applyInPandasWithState(
         _first_delivery(columns, _interval_micros(horizon)),
-        outputStructType=stream.schema,
+        outputStructType=plain_schema,
         stateStructType=_STATE_SCHEMA,
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
+    return deduped.select(*back)

@@ -71,3 +71,38 @@ def alerts(stream: DataFrame, vehicles: DataFrame) -> DataFrame:
     flagged = joined.withColumns({r.name: flag(r) for r in FLAG_RULES})
     any_flag = F.greatest(*[F.col(r.name) for r in FLAG_RULES]) == 1
     return first_deliveries(flagged.where(any_flag).select(*ALERT_COLUMNS))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What the jobs have emitted once the whole table has arrived in received_at order.
+
+WINDOWED_HEALTH_SQL = """
+WITH w AS (
+  SELECT t.*, date_trunc('hour', t.event_time) AS window_start,
+         date_trunc('hour', t.event_time) + INTERVAL 1 HOUR AS window_end
+  FROM telemetry t JOIN fleet_vehicles v ON t.vehicle_id = v.vehicle_id
+)
+SELECT window_start, window_end, vehicle_id, CAST(count(*) AS BIGINT) AS readings,
+       avg(speed) AS avg_speed, avg(engine_temp) AS avg_engine_temp,
+       CAST(count(*) FILTER (WHERE speed > 90) AS BIGINT) AS overspeed_events,
+       CAST(count(*) FILTER (WHERE fuel_level < 20) AS BIGINT) AS low_fuel_events,
+       CAST(count(*) FILTER (WHERE engine_temp > 110) AS BIGINT) AS overheat_events,
+       CAST(3 * count(*) FILTER (WHERE speed > 90) + 2 * count(*) FILTER (WHERE fuel_level < 20)
+            + 3 * count(*) FILTER (WHERE engine_temp > 110) AS BIGINT) AS raw_risk
+FROM w
+WHERE received_at <= window_end + INTERVAL 2 HOUR
+  AND window_end + INTERVAL 2 HOUR <= (SELECT max(event_time) FROM telemetry)
+GROUP BY window_start, window_end, vehicle_id
+"""
+
+ALERTS_SQL = """
+WITH f AS (
+  SELECT * FROM telemetry QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY received_at) = 1
+)
+SELECT f.msg_id, f.vehicle_id, f.event_time, f.received_at, v.model, v.plant,
+       CASE WHEN speed > 90 THEN 1 ELSE 0 END AS is_overspeed,
+       CASE WHEN fuel_level < 20 THEN 1 ELSE 0 END AS is_low_fuel,
+       CASE WHEN engine_temp > 110 THEN 1 ELSE 0 END AS is_overheat
+FROM f JOIN fleet_vehicles v ON f.vehicle_id = v.vehicle_id
+WHERE speed > 90 OR fuel_level < 20 OR engine_temp > 110
+"""
