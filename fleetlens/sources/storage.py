@@ -25,9 +25,9 @@ CSV_OPTIONS: dict[str, str] = {
     "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
 }
+# Nulls use Spark's default text form, an empty field, so they read back as null. CSV has no
+# second marker that cannot collide with data, so an empty string also reads back as null.
 
 
 class FormatUnavailable(RuntimeError):
