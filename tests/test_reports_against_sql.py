@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetlens.plans import copies, enrichment, health, quality, speed, synthetic
+from fleetlens.plans import copies, enrichment, health, quality, speed, synthetic, table_ops
 from fleetlens.sources import feed
 from tests.conftest import assert_same, duck_for
 
@@ -61,6 +61,43 @@ CASES = [
     (synthetic.sample_readings_job, synthetic.SAMPLE_READINGS_SQL),
     (synthetic.synthesize_readings_job, synthetic.SYNTHESIZE_READINGS_SQL),
     (synthetic.synthesize_grid_readings_job, synthetic.SYNTHESIZE_GRID_READINGS_SQL),
+    (table_ops.csv_scan_job, "SELECT * FROM telemetry"),
+    (table_ops.csv_directory_scan_job, "SELECT * FROM telemetry"),
+    (table_ops.parquet_scan_job, "SELECT * FROM telemetry"),
+    (table_ops.inline_table_job, table_ops.INLINE_TABLE_SQL),
+    (table_ops.select_columns_job, table_ops.SELECT_COLUMNS_SQL),
+    (table_ops.derive_columns_job, table_ops.DERIVE_COLUMNS_SQL),
+    (table_ops.drop_columns_job, table_ops.DROP_COLUMNS_SQL),
+    (table_ops.alias_columns_job, table_ops.ALIAS_COLUMNS_SQL),
+    (table_ops.filter_threshold_job, table_ops.FILTER_THRESHOLD_SQL),
+    (table_ops.filter_range_job, table_ops.FILTER_RANGE_SQL),
+    (table_ops.filter_sql_job, table_ops.FILTER_SQL_SQL),
+    (table_ops.threshold_flags_job, table_ops.THRESHOLD_FLAGS_SQL),
+    (table_ops.speed_category_job, table_ops.SPEED_CATEGORY_SQL),
+    (table_ops.engine_stress_job, table_ops.ENGINE_STRESS_SQL),
+    (table_ops.multi_key_join_job, table_ops.MULTI_KEY_JOIN_SQL),
+    (table_ops.row_count_job, table_ops.ROW_COUNT_SQL),
+    (table_ops.group_mean_job, table_ops.GROUP_MEAN_SQL),
+    (table_ops.group_by_spec_job, table_ops.GROUP_BY_SPEC_SQL),
+    (table_ops.group_multi_measure_job, table_ops.GROUP_MULTI_MEASURE_SQL),
+    (table_ops.group_flag_counts_job, table_ops.GROUP_FLAG_COUNTS_SQL),
+    (table_ops.group_extremes_job, table_ops.GROUP_EXTREMES_SQL),
+    (table_ops.group_count_job, table_ops.GROUP_COUNT_SQL),
+    (table_ops.global_max_job, table_ops.GLOBAL_MAX_SQL),
+    (table_ops.sort_descending_job, table_ops.SORT_DESCENDING_SQL),
+    (table_ops.limit_rows_job, table_ops.LIMIT_ROWS_SQL),
+    (table_ops.union_all_job, table_ops.UNION_ALL_SQL),
+    (table_ops.union_by_name_job, table_ops.UNION_BY_NAME_SQL),
+    (table_ops.literal_column_job, table_ops.LITERAL_COLUMN_SQL),
+    (table_ops.case_when_job, table_ops.CASE_WHEN_SQL),
+    (table_ops.arithmetic_job, table_ops.ARITHMETIC_SQL),
+    (table_ops.numeric_cast_job, table_ops.NUMERIC_CAST_SQL),
+    (table_ops.floor_bucket_job, table_ops.FLOOR_BUCKET_SQL),
+    (table_ops.string_concat_job, table_ops.STRING_CONCAT_SQL),
+    (table_ops.parse_timestamp_job, table_ops.PARSE_TIMESTAMP_SQL),
+    (table_ops.uniform_draw_job, table_ops.UNIFORM_DRAW_SQL),
+    (table_ops.timestamp_sequence_job, table_ops.TIMESTAMP_SEQUENCE_SQL),
+    (table_ops.array_explode_job, table_ops.ARRAY_EXPLODE_SQL),
 ]
 
 
