@@ -69,7 +69,11 @@ def validate(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
         F.count_if(delay_micros() > F.lit(LATE_AFTER_MICROS)).alias("late_arrival"),
     )
     per_id = telemetry.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(F.count("*").alias("n"))
-    unknown = per_id.join(vehicles.select("vehicle_id"), "vehicle_id", "left_anti").agg(
+    # An outer join (not an anti join) keeps the registry lookup above the per-id aggregate,
+    # so only one row per distinct id meets the registry.
+    registry = vehicles.select(F.col("vehicle_id").alias("_registered"))
+    looked_up = per_id.join(registry, per_id["vehicle_id"] == registry["_registered"], "left")
+    unknown = looked_up.where(F.col("_registered").isNull()).agg(
         F.lit("unknown_vehicle").alias("check"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("failed_rows")
     )
     per_msg = telemetry.groupBy("msg_id").agg(F.count("*").alias("n"))
@@ -93,19 +97,33 @@ def validate(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
     )
 
 
+def unknown_ids(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Distinct non-null telemetry ids missing from the registry, with ``normalised_match``.
+
+    Works on distinct ids only (partial aggregation first), so the registry
+    lookups touch one row per id, never every reading.
+    """
+    ids = telemetry.select("vehicle_id").where(F.col("vehicle_id").isNotNull()).distinct()
+    registry = vehicles.select(F.col("vehicle_id").alias("_registered"))
+    exact = ids.join(registry, ids["vehicle_id"] == registry["_registered"], "left")
+    missing = exact.where(F.col("_registered").isNull()).select("vehicle_id")
+    fixed = missing.join(registry, F.upper(strip_space(missing["vehicle_id"])) == registry["_registered"], "left")
+    return fixed.select("vehicle_id", F.col("_registered").isNotNull().alias("normalised_match"))
+
+
 def orphan_readings(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Readings the registry join drops, the reason, and whether a trimmed upper-case id matches."""
-    ids = vehicles.select("vehicle_id")
-    orphans = telemetry.join(ids, "vehicle_id", "left_anti")
-    normalised = ids.select(F.col("vehicle_id").alias("_registered"))
-    matched = orphans.join(
-        normalised, F.upper(strip_space(orphans["vehicle_id"])) == normalised["_registered"], "left"
+    """Readings the registry join drops, the reason, and whether a trimmed upper-case id matches.
+
+    Readings are joined only to the (small) set of unknown ids, which adaptive
+    execution broadcasts when it is small; null ids are picked by a filter.
+    """
+    unregistered = telemetry.join(unknown_ids(telemetry, vehicles), "vehicle_id").select(
+        *telemetry.columns, F.lit("unregistered").alias("reason"), "normalised_match"
     )
-    return matched.select(
-        *telemetry.columns,
-        F.when(F.col("vehicle_id").isNull(), F.lit("null_vehicle")).otherwise(F.lit("unregistered")).alias("reason"),
-        F.col("_registered").isNotNull().alias("normalised_match"),
+    null_ids = telemetry.where(F.col("vehicle_id").isNull()).select(
+        *telemetry.columns, F.lit("null_vehicle").alias("reason"), F.lit(False).alias("normalised_match")
     )
+    return unregistered.unionByName(null_ids)
 
 
 def silent_vehicles(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
