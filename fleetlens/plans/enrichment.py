@@ -87,7 +87,7 @@ def repartition_by_vehicle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.repartition_by_key(read_telemetry(spark, data_dir), LAYOUT_PARTITIONS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results as SQL (DuckDB dialect), for tests
 
 ENRICH_JOIN_SQL = """
 SELECT t.*, v.model, v.plant, v.year, v.brand, v.vehicle_type, v.fuel_type, v.purchase_year, v.city, v.region, v.driver_id

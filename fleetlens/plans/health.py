@@ -237,7 +237,7 @@ def daily_vehicle_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder).select(*DAILY_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results as SQL (DuckDB dialect), for tests
 
 VEHICLE_HEALTH_SQL = """
 SELECT t.vehicle_id, v.model, v.plant,

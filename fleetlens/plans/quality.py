@@ -45,7 +45,7 @@ def reporting_vehicle_count_job(spark: SparkSession, data_dir: str) -> DataFrame
     return quality.group_count(read_telemetry(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results as SQL (DuckDB dialect), for tests
 
 VALIDATE_TELEMETRY_SQL = """
 WITH counts AS (

@@ -280,7 +280,7 @@ def reading_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading_feature_table(read_telemetry(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results as SQL (DuckDB dialect), for tests
 
 FAST_SPEED_BY_MODEL_SQL = """
 SELECT v.model, avg(t.speed) AS avg_speed

@@ -107,7 +107,7 @@ def sample_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return synthesis.keyed_sample(read_telemetry(spark, data_dir), 0.5)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results as SQL (DuckDB dialect), for tests
 
 def _u(tag: str, key: str) -> str:
     return f"(('0x' || substr(md5('42|{tag}|' || {key}), 1, 8))::BIGINT / 4294967296)"

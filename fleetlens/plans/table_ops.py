@@ -277,7 +277,7 @@ def uniform_draw_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _t(spark, data_dir).select("msg_id", "received_at", message_uniform("draw").alias("u"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results as SQL (DuckDB dialect), for tests
 
 INLINE_TABLE_SQL = """
 WITH r(rule, "column", comparison, threshold) AS (VALUES ('is_overspeed', 'speed', '>', 90.0),

@@ -150,7 +150,7 @@ def read_ingested(spark, out_dir: str, outcome: str) -> DataFrame:
     return df.select(*QUARANTINE_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results as SQL (DuckDB dialect), for tests
 
 _PARSED_LINES_SQL = r"""
 WITH l AS (

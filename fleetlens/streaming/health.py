@@ -73,7 +73,7 @@ def alerts(stream: DataFrame, vehicles: DataFrame) -> DataFrame:
     return first_deliveries(flagged.where(any_flag).select(*ALERT_COLUMNS))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results as SQL (DuckDB dialect), for tests
 # What the jobs have emitted once the whole table has arrived in received_at order.
 
 WINDOWED_HEALTH_SQL = """
