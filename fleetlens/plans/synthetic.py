@@ -8,7 +8,6 @@ values and the generation is never recomputed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.operators import synthesis

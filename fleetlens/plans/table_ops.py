@@ -8,12 +8,12 @@ runnable queries so each can be checked and timed on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.functions.draws import message_uniform
-from fleetlens.functions.features import FLAG_RULES, engine_stress, flag, speed_category, threshold_flags
+from fleetlens.functions.features import FLAG_RULES, engine_stress, speed_category, threshold_flags
 from fleetlens.plans.health import daily_vehicle_health
 from fleetlens.session import fresh_folder
 from fleetlens.sources import storage
