@@ -49,45 +49,55 @@ READINGS_COLUMNS = READINGS_SCHEMA.fieldNames()
 QUARANTINE_COLUMNS = ["line_id", "file_name", "line_no", "line", "reason"]
 
 
-def _field(fields: Column, i: int) -> Column:
-    raw = F.trim(F.get(fields, i))
-    return F.regexp_replace(raw, r'^"(.*)"\z', "$1")
+def _clean(field: Column) -> Column:
+    """Trim spaces around a field, then remove one enclosing pair of double quotes."""
+    return F.regexp_replace(F.trim(field), r'^"(.*)"\z', "$1")
 
 
-def _whole(f: Column) -> tuple[Column, Column]:
-    ok = (f == "") | (f.rlike(_WHOLE_NUMBER) & f.try_cast("int").isNotNull())
-    return ok, F.when(f != "", f.try_cast("int"))
+def _whole_ok(f: Column) -> Column:
+    return (f == "") | (f.rlike(_WHOLE_NUMBER) & f.try_cast("int").isNotNull())
 
 
-def _decimal(f: Column) -> tuple[Column, Column]:
-    ok = (f == "") | f.rlike(_DECIMAL)
-    return ok, F.when(f != "", f.try_cast("double"))
+def _decimal_ok(f: Column) -> Column:
+    return (f == "") | f.rlike(_DECIMAL)
 
 
 def _timestamp(f: Column) -> Column:
-    parts = [F.regexp_extract(f, _TIMESTAMP_SHAPE, i).cast("int") for i in range(1, 7)]
-    value = F.try_make_timestamp_ntz(*parts)
-    return F.when(f.rlike(_TIMESTAMP_SHAPE), value)
+    """A real calendar time written exactly ``yyyy-MM-dd HH:mm:ss``, as timestamp_ntz; else null."""
+    parts = [F.substring(f, pos, length).cast("int") for pos, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
+    return F.when(f.rlike(_TIMESTAMP_SHAPE), F.try_make_timestamp_ntz(*parts))
 
 
 def parse_feed_lines(feed_lines: DataFrame, header: str = FEED_HEADER) -> DataFrame:
-    """Every line with ``outcome`` ('valid', 'quarantined', 'skipped'), its typed fields and reason."""
-    text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    fields = F.split(text, ",", -1)
-    f = [_field(fields, i) for i in range(FIELD_COUNT)]
-    event_time = _timestamp(f[0])
-    ints = [_whole(f[i]) for i in (2, 3, 4)]
-    decs = [_decimal(f[i]) for i in (5, 6)]
-    numbers_ok = ints[0][0] & ints[1][0] & ints[2][0] & decs[0][0] & decs[1][0]
+    """Every line with ``outcome`` ('valid', 'quarantined', 'skipped'), its typed fields and reason.
+
+    Built in steps so that each field is split and cleaned once per line; the
+    rules then read the cleaned fields as plain columns.
+    """
+    text = feed_lines.withColumn("_text", F.regexp_replace(F.col("line"), r"\r\z", ""))
+    split = text.withColumn("_fields", F.split(F.col("_text"), ",", -1))
+    names = [f"_f{i}" for i in range(FIELD_COUNT)]
+    cleaned = split.withColumns({n: _clean(F.get(F.col("_fields"), i)) for i, n in enumerate(names)})
+    typed = cleaned.withColumns(
+        {
+            "_n": F.size("_fields"),
+            "_ts": _timestamp(F.col("_f0")),
+            "_numbers_ok": _whole_ok(F.col("_f2"))
+            & _whole_ok(F.col("_f3"))
+            & _whole_ok(F.col("_f4"))
+            & _decimal_ok(F.col("_f5"))
+            & _decimal_ok(F.col("_f6")),
+            "_skip": (F.col("_text") == "") | (F.col("_text") == F.lit(header)),
+        }
+    )
     reason = (
-        F.when(F.size(fields) != FIELD_COUNT, F.lit("field_count"))
-        .when(event_time.isNull(), F.lit("bad_timestamp"))
-        .when(f[1] == "", F.lit("missing_vehicle"))
-        .when(~numbers_ok, F.lit("bad_number"))
+        F.when(F.col("_n") != FIELD_COUNT, F.lit("field_count"))
+        .when(F.col("_ts").isNull(), F.lit("bad_timestamp"))
+        .when(F.col("_f1") == "", F.lit("missing_vehicle"))
+        .when(~F.col("_numbers_ok"), F.lit("bad_number"))
     )
-    skipped = (text == "") | (text == F.lit(header))
-    staged = feed_lines.withColumns({"_skip": skipped, "reason": F.when(~skipped, reason)})
-    return staged.select(
+    judged = typed.withColumn("reason", F.when(~F.col("_skip"), reason))
+    return judged.select(
         "line_id",
         "file_name",
         "line_no",
@@ -95,13 +105,10 @@ def parse_feed_lines(feed_lines: DataFrame, header: str = FEED_HEADER) -> DataFr
         .when(F.col("reason").isNull(), F.lit("valid"))
         .otherwise(F.lit("quarantined"))
         .alias("outcome"),
-        event_time.alias("event_time"),
-        f[1].alias("vehicle_id"),
-        ints[0][1].alias("speed"),
-        ints[1][1].alias("engine_temp"),
-        ints[2][1].alias("fuel_level"),
-        decs[0][1].alias("lat"),
-        decs[1][1].alias("lon"),
+        F.col("_ts").alias("event_time"),
+        F.col("_f1").alias("vehicle_id"),
+        *[F.when(F.col(n) != "", F.col(n).try_cast("int")).alias(c) for n, c in (("_f2", "speed"), ("_f3", "engine_temp"), ("_f4", "fuel_level"))],
+        *[F.when(F.col(n) != "", F.col(n).try_cast("double")).alias(c) for n, c in (("_f5", "lat"), ("_f6", "lon"))],
         "line",
         "reason",
     )
