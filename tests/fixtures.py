@@ -1,4 +1,7 @@
-"""Small hand-built tables with edge cases: thresholds, nulls, orphans, odd ids and repeats."""
+"""Small hand-built tables with edge cases: thresholds, nulls, orphans, odd ids and repeats.
+
+All rows are made up for the tests.
+"""
 
 from datetime import datetime, timedelta
 
