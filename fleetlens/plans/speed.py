@@ -350,3 +350,21 @@ SELECT msg_id, received_at, vehicle_id, event_time,
        CAST(engine_temp * speed AS INTEGER) AS engine_stress
 FROM telemetry
 """
+
+# Exact quantiles (smallest value whose 1-based rank r has r >= p x n); the sketch's answer lies within its rank error.
+AVG_SPEED_QUANTILES_SQL = f"""
+WITH p AS ({VEHICLE_CITY_PROFILE_SQL}),
+r AS (SELECT avg_speed, row_number() OVER (ORDER BY avg_speed) AS rk, count(*) OVER () AS n FROM p)
+SELECT max(avg_speed) FILTER (WHERE rk = greatest(1, ceil(0.33 * n))) AS q33,
+       max(avg_speed) FILTER (WHERE rk = greatest(1, ceil(0.66 * n))) AS q66
+FROM r
+"""
+
+QUANTILE_SPEED_BANDS_SQL = f"""
+WITH p AS ({VEHICLE_CITY_PROFILE_SQL}), q AS ({AVG_SPEED_QUANTILES_SQL}),
+b(band, ord) AS (VALUES ('low', 1), ('medium', 2), ('high', 3))
+SELECT b.band, CAST(count(p.vehicle_id) AS BIGINT) AS vehicles
+FROM b LEFT JOIN (SELECT p.*, CASE WHEN avg_speed <= q.q33 THEN 'low' WHEN avg_speed <= q.q66 THEN 'medium' ELSE 'high' END AS band
+                  FROM p, q) p ON b.band = p.band
+GROUP BY b.band, b.ord ORDER BY b.ord
+"""

@@ -42,6 +42,8 @@ CASES = [
     (speed.vehicle_averages_job, speed.VEHICLE_AVERAGES_SQL),
     (speed.vehicle_city_profile_job, speed.VEHICLE_CITY_PROFILE_SQL),
     (speed.fixed_speed_bands_job, speed.FIXED_SPEED_BANDS_SQL),
+    (speed.avg_speed_quantiles_job, speed.AVG_SPEED_QUANTILES_SQL),
+    (speed.quantile_speed_bands_job, speed.QUANTILE_SPEED_BANDS_SQL),
     (speed.cached_band_counts_job, speed.FIXED_SPEED_BANDS_SQL),
     (speed.city_type_temperature_job, speed.CITY_TYPE_TEMPERATURE_SQL),
     (speed.fast_vehicle_temperature_job, speed.FAST_VEHICLE_TEMPERATURE_SQL),
