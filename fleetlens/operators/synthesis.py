@@ -9,6 +9,7 @@ cross join is needed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,11 +28,35 @@ REGION_WEIGHTS: tuple[tuple[str, float], ...] = (("South", 0.7), ("North", 1.0))
 CLASS_SPEED_RANGES: tuple[tuple[str, float, float], ...] = (("Truck", 20.0, 20.0), ("SUV", 40.0, 40.0))
 DEFAULT_SPEED_RANGE: tuple[float, float] = (80.0, 40.0)
 
+# Target rows per task when a small table is expanded into a large one.
+ROWS_PER_PARTITION = 500_000
+
 GRID_START = "2025-06-01 00:00:00"
 GRID_STOP = "2025-06-10 00:00:00"
 MONTH_DAYS = 30
 
 
+def spread_for_expansion(df: DataFrame, factor: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Spread a small table over enough partitions that expanding each row ``factor``-fold
+    gives about ``rows_per_partition`` rows per task.
+
+    A registry often sits in one file and one partition; without this, a grid of
+    thousands of ticks per vehicle would be generated by a single task. Counting
+    the small table is one cheap job; the round-robin shuffle moves only its rows.
+    """
+    rows = df.count()
+    partitions = max(1, math.ceil(rows * factor / rows_per_partition))
+    return df.repartition(partitions)
+
+
+def _ticks(start: str, stop: str, step_minutes: int) -> int:
+    from datetime import datetime
+
+    fmt = "%Y-%m-%d %H:%M:%S"
+    span = datetime.strptime(stop, fmt) - datetime.strptime(start, fmt)
+    return int(span.total_seconds() // (step_minutes * 60)) + 1
+
+
 def ntz(text: str) -> Column:
     """A timestamp_ntz literal from ``yyyy-MM-dd HH:mm:ss`` text."""
     return F.to_timestamp_ntz(F.lit(text))
@@ -124,7 +149,8 @@ def grid_readings(
     Measures are drawn once per (vehicle, tick) and shared by the copies; only
     the spike draws are keyed on the copy number.
     """
-    base = correlated_engine_temp(uniform_measures(time_grid(vehicles)))
+    spread = spread_for_expansion(vehicles.select("vehicle_id"), _ticks(GRID_START, GRID_STOP, 5) * copies)
+    base = correlated_engine_temp(uniform_measures(time_grid(spread)))
     copied = base.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
     g = F.concat_ws("|", F.col("vehicle_id"), tick_text("event_time"), F.col("copy").cast("string"))
     spiked = F.when(
@@ -149,7 +175,8 @@ def month_readings(vehicles: DataFrame, start: str = GRID_START, days: int = MON
     """
     stop = F.timestamp_add("DAY", F.lit(days), ntz(start))
     ticks = F.sequence(ntz(start), stop, F.expr("INTERVAL 5 minutes"))
-    grid = vehicles.select("vehicle_id", F.explode(ticks).alias("timestamp")).where(F.col("timestamp") < stop)
+    spread = spread_for_expansion(vehicles.select("vehicle_id"), days * 288)
+    grid = spread.select("vehicle_id", F.explode(ticks).alias("timestamp")).where(F.col("timestamp") < stop)
 
     def u(tag: str) -> Column:
         return keyed_uniform(tag, "vehicle_id", tick_text("timestamp"))

@@ -76,16 +76,23 @@ def jitter_purchase_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return synthesis.jitter_integer(vehicles, "purchase_year", 3, "year")
 
 
+GRID_TICKS = 2593
+
+
+def _spread_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synthesis.spread_for_expansion(read_vehicles(spark, data_dir).select("vehicle_id"), GRID_TICKS)
+
+
 def vehicle_time_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return synthesis.time_grid(read_vehicles(spark, data_dir))
+    return synthesis.time_grid(_spread_registry(spark, data_dir))
 
 
 def draw_uniform_measures_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return synthesis.uniform_measures(synthesis.time_grid(read_vehicles(spark, data_dir)))
+    return synthesis.uniform_measures(synthesis.time_grid(_spread_registry(spark, data_dir)))
 
 
 def correlated_engine_temp_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    grid = synthesis.uniform_measures(synthesis.time_grid(read_vehicles(spark, data_dir)))
+    grid = synthesis.uniform_measures(synthesis.time_grid(_spread_registry(spark, data_dir)))
     return synthesis.correlated_engine_temp(grid)
 
 
