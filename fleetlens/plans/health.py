@@ -129,9 +129,8 @@ def plant_model_summary(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 def plant_model_score(summary: DataFrame, weight: float = 50.0) -> DataFrame:
     """``health_score = 100 - (w x temp / max temp + w x overheats / max overheats)``; lower is worse."""
-    maxima = summary.select(F.max("avg_engine_temp"), F.max("overheat_events"))
-    top_temp = maxima.select(F.col("max(avg_engine_temp)")).scalar()
-    top_heat = maxima.select(F.col("max(overheat_events)")).scalar()
+    top_temp = summary.select(F.max("avg_engine_temp")).scalar()
+    top_heat = summary.select(F.max("overheat_events")).scalar()
     temp_term = F.try_divide(F.lit(weight) * F.col("avg_engine_temp"), top_temp)
     heat_term = F.try_divide(F.lit(weight) * F.col("overheat_events"), top_heat)
     return summary.withColumn("health_score", (F.lit(100.0) - (temp_term + heat_term)).cast("double"))

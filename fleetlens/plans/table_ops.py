@@ -8,6 +8,8 @@ runnable queries so each can be checked and timed on its own.
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,8 +47,10 @@ def parquet_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _t(spark, data_dir)
 
 
+_SYMBOLS = {operator.gt: ">", operator.lt: "<", operator.ge: ">=", operator.le: "<="}
+
 # Threshold rules as a literal dimension: rule, input column, comparison and threshold.
-RULE_ROWS = [(r.name, r.column, ">" if r.op.__name__ == "gt" else "<", float(r.threshold)) for r in FLAG_RULES]
+RULE_ROWS = [(r.name, r.column, _SYMBOLS[r.op], float(r.threshold)) for r in FLAG_RULES]
 
 
 def inline_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
