@@ -15,12 +15,27 @@ from pyspark.sql import functions as F
 LOAD_TEST_TAGS: tuple[int, ...] = (0, 0, *range(1, 20))
 
 
+def spread_before_expansion(df: DataFrame) -> DataFrame:
+    """Give a table read in fewer partitions than the cluster has cores one partition per core.
+
+    A many-fold expansion runs in the tasks of its input; a small table read as
+    one or two partitions would otherwise be multiplied by one or two tasks. A
+    large input already has enough partitions and is left as it is (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def replicate_tagged(df: DataFrame, tags: Sequence[int] = LOAD_TEST_TAGS, tag_col: str = "dup_id") -> DataFrame:
     """One copy of every row per entry of ``tags``, tagged with it."""
     tag_array = F.array(*[F.lit(int(t)) for t in tags])
-    return df.withColumn(tag_col, F.explode(tag_array)).withColumn(tag_col, F.col(tag_col).cast("int"))
+    spread = spread_before_expansion(df)
+    return spread.withColumn(tag_col, F.explode(tag_array)).withColumn(tag_col, F.col(tag_col).cast("int"))
 
 
 def replicate(df: DataFrame, copies: int = 32) -> DataFrame:
     """Every row ``copies`` times, untagged (32 = the table doubled five times)."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_copy")
+    spread = spread_before_expansion(df)
+    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_copy")
