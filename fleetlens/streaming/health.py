@@ -61,16 +61,18 @@ ALERT_COLUMNS = [
 
 
 def alerts(stream: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """One alert per message of a registered vehicle with any threshold flag, from its first delivery.
+    """One alert per message of a registered vehicle with any threshold flag, judged on its first delivery.
 
-    All deliveries of a message share vehicle and measures, so the join and
-    flag filter run first (stateless) and only flagged messages reach the
-    per-message state.
+    The first delivery of each message is chosen before anything else (a resend
+    may differ from it), carrying only the columns the alert needs; the static
+    registry join and the flags follow, without further state.
     """
-    joined = stream.join(vehicles.select("vehicle_id", "model", "plant"), "vehicle_id")
+    needed = stream.select("msg_id", "vehicle_id", "event_time", "received_at", "speed", "engine_temp", "fuel_level")
+    firsts = first_deliveries(needed)
+    joined = firsts.join(vehicles.select("vehicle_id", "model", "plant"), "vehicle_id")
     flagged = joined.withColumns({r.name: flag(r) for r in FLAG_RULES})
     any_flag = F.greatest(*[F.col(r.name) for r in FLAG_RULES]) == 1
-    return first_deliveries(flagged.where(any_flag).select(*ALERT_COLUMNS))
+    return flagged.where(any_flag).select(*ALERT_COLUMNS)
 
 
 # ---------------------------------------------------------------- the results as SQL (DuckDB dialect), for tests

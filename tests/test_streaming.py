@@ -61,3 +61,20 @@ def test_alerts_equal_sql(spark, telemetry, small_dir):
     out = run_twice(spark, telemetry, lambda s: health.alerts(s, vehicles)).select(*health.ALERT_COLUMNS)
     expected = duck_for(small_dir).execute(health.ALERTS_SQL).fetchall()
     assert canonical(out.collect()) == canonical(expected)
+
+
+def test_alerts_judge_the_first_delivery(spark):
+    from tests.fixtures import VEHICLES, reading
+    from fleetlens.sources.tables import TELEMETRY_SCHEMA, VEHICLES_SCHEMA
+
+    # Made-up deliveries: message 100 is calm when first sent and its resend is fast; message 101 is fast twice.
+    rows = [
+        reading(100, "V1", 50, 90, 50, delay_s=1),
+        reading(100, "V1", 95, 90, 50, delay_s=900),
+        reading(101, "V2", 120, 90, 50, minutes=1, delay_s=1),
+        reading(101, "V2", 120, 90, 50, minutes=1, delay_s=1200),
+    ]
+    telemetry = spark.createDataFrame(rows, TELEMETRY_SCHEMA)
+    vehicles = spark.createDataFrame(VEHICLES, VEHICLES_SCHEMA)
+    out = run_twice(spark, telemetry, lambda s: health.alerts(s, vehicles)).collect()
+    assert [(r["msg_id"], r["is_overspeed"]) for r in out] == [(101, 1)]
