@@ -167,9 +167,14 @@ def refresh_daily_health(
 
 
 def write_daily_health(daily: DataFrame, table_dir: str) -> None:
-    """Store day partitions, replacing only the days present in ``daily``."""
+    """Store day partitions, replacing only the days present in ``daily``.
+
+    Rows are rebalanced by day first, so each day is written by few tasks (few
+    files per day) while adaptive execution still splits an oversized day.
+    """
     (
-        daily.write.mode("overwrite")
+        daily.hint("rebalance", "day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(table_dir)
