@@ -23,18 +23,22 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def enrich_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered reading with its registry attributes; the optimizer picks the join."""
     return joins.enrich(*_inputs(spark, data_dir), strategy="auto")
 
 
 def broadcast_enrich_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows with the (size-checked) registry sent to every executor; readings stay in place."""
     return joins.enrich(*_inputs(spark, data_dir), strategy="broadcast")
 
 
 def sort_merge_enrich_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows with both sides shuffled by vehicle and merged, whatever the registry's size."""
     return joins.enrich(*_inputs(spark, data_dir), strategy="merge")
 
 
 def salted_enrich_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows with each vehicle's readings spread over two salts and registry rows copied per salt."""
     return joins.enrich(*_inputs(spark, data_dir), strategy="salted", salt_buckets=SALT_BUCKETS)
 
 
@@ -58,6 +62,7 @@ def skewed_readings(telemetry: DataFrame) -> DataFrame:
 
 
 def vehicle_counts(joined: DataFrame) -> DataFrame:
+    """Joined rows per vehicle id."""
     return joined.groupBy("vehicle_id").agg(F.count("*").alias("readings"))
 
 
@@ -84,6 +89,7 @@ def partition_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repartition_by_vehicle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry in five partitions, every reading of a vehicle id in one of them."""
     return layout.repartition_by_key(read_telemetry(spark, data_dir), LAYOUT_PARTITIONS)
 
 
