@@ -15,12 +15,14 @@ from fleetlens.sources.tables import TELEMETRY_SCHEMA, read_feed_lines, read_tel
 
 
 def telemetry_parquet_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry stored as a Parquet folder (overwrite) and read back from storage."""
     folder = fresh_folder(spark, "telemetry_parquet")
     storage.write_parquet(read_telemetry(spark, data_dir), folder)
     return storage.read_parquet(spark, folder, TELEMETRY_SCHEMA)
 
 
 def telemetry_csv_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry stored as a headed CSV folder (overwrite) and read back with the declared schema."""
     folder = fresh_folder(spark, "telemetry_csv")
     storage.write_csv(read_telemetry(spark, data_dir), folder)
     return storage.read_csv(spark, folder, TELEMETRY_SCHEMA)
@@ -48,6 +50,7 @@ def telemetry_storage_footprint_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def coalesced_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry stored as exactly two Parquet files without a full shuffle, read back."""
     folder = fresh_folder(spark, "telemetry_two_files")
     storage.write_in_files(read_telemetry(spark, data_dir), folder, files=2)
     return storage.read_parquet(spark, folder, TELEMETRY_SCHEMA)

@@ -201,26 +201,32 @@ def stored_vehicle_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-vehicle health measures and flag counts, stored as Parquet; the stored copy is returned."""
     return stored_vehicle_health(spark, data_dir)
 
 
 def weighted_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle health plus the weighted raw risk (3 overspeed, 2 low fuel, 3 overheat)."""
     return weighted_risk(stored_vehicle_health(spark, data_dir))
 
 
 def normalized_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle risk scaled 0-10 against the riskiest vehicle of the fleet."""
     return normalized_risk(weighted_risk(stored_vehicle_health(spark, data_dir)))
 
 
 def risky_vehicles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles whose normalised risk is above 5, for follow-up."""
     return risky_vehicles(normalized_risk(weighted_risk(stored_vehicle_health(spark, data_dir))))
 
 
 def intervention_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten riskiest vehicles, ranked, to prioritise interventions."""
     return intervention_ranking(normalized_risk(weighted_risk(stored_vehicle_health(spark, data_dir))))
 
 
 def plant_model_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean engine temperature and overheat readings per plant and model."""
     return plant_model_summary(*_inputs(spark, data_dir))
 
 

@@ -10,38 +10,47 @@ from fleetlens.sources.tables import read_telemetry, read_vehicles
 
 
 def validate_telemetry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows failing each of the eight data-quality checks, with the table's row count."""
     return quality.validate(read_telemetry(spark, data_dir), read_vehicles(spark, data_dir))
 
 
 def dedupe_telemetry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first-received delivery of every message."""
     return quality.first_deliveries(read_telemetry(spark, data_dir))
 
 
 def clean_vehicle_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry with body-style labels normalised for case and spaces."""
     return clean_vehicle_registry(read_vehicles(spark, data_dir))
 
 
 def orphan_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings the registry join drops, with the reason and whether a cleaned id would match."""
     return quality.orphan_readings(read_telemetry(spark, data_dir), read_vehicles(spark, data_dir))
 
 
 def silent_vehicles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered vehicles that sent no telemetry."""
     return quality.silent_vehicles(read_telemetry(spark, data_dir), read_vehicles(spark, data_dir))
 
 
 def late_arrival_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, share and largest delay per arrival-delay bucket."""
     return quality.late_arrival_profile(read_telemetry(spark, data_dir))
 
 
 def hot_vehicle_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty vehicle ids sending the most rows, with their share (finds join skew)."""
     return quality.hot_keys(read_telemetry(spark, data_dir), k=20)
 
 
 def reporting_vehicle_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct vehicle ids present in telemetry."""
     return quality.distinct_keys(read_telemetry(spark, data_dir))
 
 
 def reporting_vehicle_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many groups a grouping of telemetry by vehicle id yields."""
     return quality.group_count(read_telemetry(spark, data_dir))
 
 

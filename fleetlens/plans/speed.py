@@ -210,10 +210,12 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def fast_speed_by_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean speed per model over readings faster than 60."""
     return fast_speed_by_model(*_inputs(spark, data_dir))
 
 
 def vehicle_city_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle over moving readings: mean speed and temperature, top speed, least fuel."""
     return vehicle_city_profile(*_inputs(spark, data_dir))
 
 
@@ -225,18 +227,22 @@ def stored_city_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_speed_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 33rd and 66th percentiles of per-vehicle mean speed."""
     return speed_quantiles(stored_city_profile(spark, data_dir))
 
 
 def quantile_speed_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles per speed band with quantile edges."""
     return quantile_speed_bands(stored_city_profile(spark, data_dir))
 
 
 def fixed_speed_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles per speed band with edges 40 and 80."""
     return fixed_speed_bands(vehicle_city_profile(*_inputs(spark, data_dir)))
 
 
 def cached_band_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed band counts answered from a held per-vehicle aggregate."""
     return cached_band_counts(spark, vehicle_city_profile(*_inputs(spark, data_dir)))
 
 
@@ -265,18 +271,22 @@ def fast_vehicle_temperature_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def fuel_efficiency_by_vehicle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance per litre for each registered vehicle with readings."""
     return fuel_efficiency(*_inputs(spark, data_dir))
 
 
 def stress_by_speed_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and mean engine stress per speed category."""
     return stress_by_speed_category(read_telemetry(spark, data_dir))
 
 
 def vehicle_averages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-vehicle mean speed and fuel level over the 21-fold load-test table."""
     return vehicle_averages(replicated_features(read_telemetry(spark, data_dir)))
 
 
 def reading_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-reading flags, speed category and engine stress."""
     return reading_feature_table(read_telemetry(spark, data_dir))
 
 

@@ -52,26 +52,32 @@ def synthesize_grid_readings_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def replicate_tagged_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry enlarged 21-fold with copy tags."""
     return replicate_tagged(read_telemetry(spark, data_dir))
 
 
 def replicate_doubling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry enlarged 32-fold without tags."""
     return replicate(read_telemetry(spark, data_dir), 32)
 
 
 def assign_driver_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new unique driver id per registered vehicle."""
     return synthesis.assign_driver_ids(read_vehicles(spark, data_dir))
 
 
 def expand_vehicle_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry multiplied twentyfold with suffixed ids."""
     return synthesis.expand_registry(read_vehicles(spark, data_dir), 20)
 
 
 def assign_city_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A weighted home city and sales region per vehicle, repeatably drawn."""
     return synthesis.assign_city_region(read_vehicles(spark, data_dir))
 
 
 def jitter_purchase_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase years shifted by a repeatable 0, 1 or 2."""
     vehicles = read_vehicles(spark, data_dir).select("vehicle_id", "purchase_year")
     return synthesis.jitter_integer(vehicles, "purchase_year", 3, "year")
 
@@ -84,32 +90,39 @@ def _spread_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_time_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A five-minute tick grid per vehicle over nine days, ends included."""
     return synthesis.time_grid(_spread_registry(spark, data_dir))
 
 
 def draw_uniform_measures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick grid with repeatable uniform speed, distance and fuel."""
     return synthesis.uniform_measures(synthesis.time_grid(_spread_registry(spark, data_dir)))
 
 
 def correlated_engine_temp_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick grid measures plus a speed-correlated engine temperature."""
     grid = synthesis.uniform_measures(synthesis.time_grid(_spread_registry(spark, data_dir)))
     return synthesis.correlated_engine_temp(grid)
 
 
 def inject_speed_spikes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry with about five percent of speeds replaced by spikes."""
     return synthesis.inject_spikes(read_telemetry(spark, data_dir))
 
 
 def class_speed_redraw_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered readings with speed redrawn from a range set by vehicle type."""
     enriched = enrich(read_telemetry(spark, data_dir), read_vehicles(spark, data_dir))
     return synthesis.class_speed(enriched)
 
 
 def inject_hot_vehicle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry with thirty percent of messages moved onto one hot vehicle."""
     return synthesis.inject_hot_key(read_telemetry(spark, data_dir), 0.30)
 
 
 def sample_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable half of the messages, the same whatever the partitioning."""
     return synthesis.keyed_sample(read_telemetry(spark, data_dir), 0.5)
 
 

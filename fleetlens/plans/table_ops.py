@@ -44,6 +44,7 @@ def csv_directory_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry read from Parquet with its declared schema."""
     return _t(spark, data_dir)
 
 
@@ -66,6 +67,7 @@ def inline_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- projections and filters
 
 def select_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle, event time and speed of every reading."""
     return _t(spark, data_dir).select("vehicle_id", "event_time", "speed")
 
 
@@ -77,10 +79,12 @@ def derive_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings without diagnostics and position."""
     return _t(spark, data_dir).drop("diag", "lat", "lon")
 
 
 def alias_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message id, speed and engine stress under report names."""
     t = _t(spark, data_dir)
     return t.select(
         F.col("msg_id").alias("message"),
@@ -105,14 +109,17 @@ def filter_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with its three 0/1 threshold flags."""
     return threshold_flags(_t(spark, data_dir))
 
 
 def speed_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading's speed category."""
     return _t(spark, data_dir).select("msg_id", "speed", speed_category().alias("speed_category"))
 
 
 def engine_stress_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading's engine temperature times speed."""
     return _t(spark, data_dir).select("msg_id", "engine_temp", "speed", engine_stress().alias("engine_stress"))
 
 
@@ -129,10 +136,12 @@ def multi_key_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- aggregates
 
 def row_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of telemetry rows."""
     return _t(spark, data_dir).agg(F.count("*").alias("rows"))
 
 
 def group_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean speed per vehicle id."""
     return _t(spark, data_dir).groupBy("vehicle_id").agg(F.avg("speed").alias("avg_speed"))
 
 
@@ -159,11 +168,13 @@ def group_multi_measure_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_flag_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings flagged by each threshold rule, per vehicle id."""
     flagged = threshold_flags(_t(spark, data_dir))
     return flagged.groupBy("vehicle_id").agg(*[F.sum(r.name).cast("bigint").alias(r.event_name) for r in FLAG_RULES])
 
 
 def group_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle id: top and bottom speed, top temperature, lowest fuel level."""
     return _t(spark, data_dir).groupBy("vehicle_id").agg(
         F.max("speed").alias("max_speed"),
         F.min("speed").alias("min_speed"),
@@ -173,6 +184,7 @@ def group_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per vehicle id."""
     return _t(spark, data_dir).groupBy("vehicle_id").agg(F.count("*").alias("readings"))
 
 
@@ -214,6 +226,7 @@ def union_by_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- column functions
 
 def literal_column_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading tagged with a constant source and version."""
     return _t(spark, data_dir).select("msg_id", F.lit("telemetry").alias("source"), F.lit(1).alias("version"))
 
 
@@ -227,6 +240,7 @@ def case_when_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arithmetic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-reading arithmetic: speed in m/s, litres per km and more."""
     t = _t(spark, data_dir)
     return t.select(
         "msg_id",
@@ -238,15 +252,18 @@ def arithmetic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_cast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed as double and latitude truncated to whole degrees."""
     t = _t(spark, data_dir)
     return t.select("msg_id", F.col("speed").cast("double").alias("speed"), F.col("lat").cast("int").alias("lat_degree"))
 
 
 def floor_bucket_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed decile of every reading."""
     return _t(spark, data_dir).select("msg_id", F.floor(F.col("speed") / F.lit(10)).alias("speed_decile"))
 
 
 def string_concat_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reading key made of vehicle id and message id."""
     t = _t(spark, data_dir)
     return t.select("msg_id", F.concat(F.col("vehicle_id"), F.lit("_"), F.col("msg_id").cast("string")).alias("reading_key"))
 
@@ -278,6 +295,7 @@ def array_explode_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uniform_draw_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed uniform draw of every reading."""
     return _t(spark, data_dir).select("msg_id", "received_at", message_uniform("draw").alias("u"))
 
 

@@ -86,6 +86,7 @@ def compare(spark: SparkSession, variants: dict[str, DataFrame], runs: int = RUN
 
 
 def join_strategy_timing_job(spark: SparkSession, data_dir: str, runs: int = RUNS) -> DataFrame:
+    """Median noop-sink time of the broadcast, sort-merge, pre-partitioned and salted joins."""
     telemetry, vehicles = read_telemetry(spark, data_dir), read_vehicles(spark, data_dir)
     variants = {
         "broadcast": joins.enrich(telemetry, vehicles, strategy="broadcast"),
