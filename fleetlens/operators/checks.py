@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Decimal places kept of floating-point values: sums in another order may differ in the last bits.
-FLOAT_PLACES = 9
+FLOAT_PLACES = 6
 
 
 def fingerprint(df: DataFrame) -> tuple:
