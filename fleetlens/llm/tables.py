@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.session import fresh_folder
 from fleetlens.sources.storage import stage_parquet
@@ -31,3 +32,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     return stage_parquet(spark, df, fresh_folder(spark, name))
+
+
+#: Names a row of ``documents`` in joins back to the table, also when ids repeat or are null.
+ROW_KEY = ["doc_id", "text_hash"]
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text_hash``; equal rows share their key and so their results."""
+    return docs.withColumn("text_hash", F.xxhash64("text"))
+
+
+def rows_in(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose key ``chosen`` holds."""
+    names = docs.columns
+    keys = chosen.select(F.col("doc_id").alias("_chosen_id"), F.col("text_hash").alias("_chosen_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_chosen_id")) & (F.xxhash64("text") == F.col("_chosen_hash"))
+    return docs.join(keys, same, "left_semi").select(*[F.col(f"`{name}`") for name in names])
