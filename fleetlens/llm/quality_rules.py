@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import read_documents, rows_in, stored, with_row_key
-from fleetlens.llm.words import WHITE_SPACE, let, split_words
+from fleetlens.llm.words import WHITE_SPACE, covered, let, split_words
 
 FEWEST_WORDS = 20
 REPEATED_WINDOW = 8
@@ -51,23 +51,16 @@ def _repeated_words(words: Column) -> Column:
             F.slice(h, 1, F.size(h) - by), F.slice(h, by + 1, F.size(h) - by), lambda a, b: F.xxhash64(a, b)
         ))
 
-    def covered(h: Column) -> Column:
+    def repeated(h: Column) -> Column:
         places = F.array_sort(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))
         again = let(places, lambda p: F.filter(p, lambda x, i: (
             (F.get(p, i - 1)["hash"] == x["hash"]) | (F.coalesce(F.get(p, i + 1)["hash"] == x["hash"], F.lit(False)))
         )))
-        starts = F.array_sort(F.transform(again, lambda x: x["at"]))
-        return F.aggregate(
-            starts,
-            F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).alias("end")),
-            lambda acc, at: F.struct(
-                (acc["n"] + at + REPEATED_WINDOW - F.greatest(acc["end"], at)).cast("bigint").alias("n"),
-                (at + REPEATED_WINDOW).alias("end"),
-            ),
-            lambda acc: acc["n"],
-        )
+        return covered(F.transform(again, lambda x: F.struct(
+            x["at"].cast("bigint").alias("start"), (x["at"] + REPEATED_WINDOW).cast("bigint").alias("end")
+        )))
 
-    found = let(doubled(REPEATED_WINDOW), lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(0))
+    found = let(doubled(REPEATED_WINDOW), lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), repeated(h)).otherwise(0))
     return F.when(F.size(words) > REPEATED_WINDOW, found).otherwise(0).cast("bigint")
 
 

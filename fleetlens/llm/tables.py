@@ -49,3 +49,10 @@ def rows_in(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     keys = chosen.select(F.col("doc_id").alias("_chosen_id"), F.col("text_hash").alias("_chosen_hash"))
     same = F.col("doc_id").eqNullSafe(F.col("_chosen_id")) & (F.xxhash64("text") == F.col("_chosen_hash"))
     return docs.join(keys, same, "left_semi").select(*[F.col(f"`{name}`") for name in names])
+
+
+def with_results(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``rows`` with the result columns that ``found`` has for their key, null where it has none."""
+    right = found.withColumnsRenamed({"doc_id": "_found_id", "text_hash": "_found_hash"})
+    same = F.col("doc_id").eqNullSafe(F.col("_found_id")) & (F.col("text_hash") == F.col("_found_hash"))
+    return rows.join(right, same, "left").drop("_found_id", "_found_hash")

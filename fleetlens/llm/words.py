@@ -31,8 +31,14 @@ def split_words(text: Column, separators: str) -> Column:
     )))
 
 
-def windows(words: Column, width: int) -> Column:
-    """Hashes of all runs of ``width`` consecutive words, in order; none for fewer words."""
-    runs = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    hashes = F.transform(runs, lambda i: F.xxhash64(F.slice(words, i, width)))
-    return F.when(F.size(words) >= width, hashes).otherwise(F.array().cast("array<bigint>"))
+def covered(spans: Column) -> Column:
+    """Places that spans, an array of structs with ``start`` and ``end``, cover together; overlaps count once."""
+    return F.aggregate(
+        F.array_sort(spans),
+        F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("end")),
+        lambda acc, s: F.struct(
+            (acc["n"] + F.greatest(s["end"] - F.greatest(acc["end"], s["start"]), F.lit(0))).cast("bigint").alias("n"),
+            F.greatest(acc["end"], s["end"]).cast("bigint").alias("end"),
+        ),
+        lambda acc: acc["n"],
+    )
