@@ -3,8 +3,9 @@
 Documents with equal shingle sets become one. Each set gets a sketch whose coordinates are
 all filled within a bounded number of rounds; bands of coordinates deal similar sets into
 common buckets. Within a bucket every set is compared exactly with the least one. Sets that
-this leaves in different groups are then compared with each other, so a bucket of many
-similar sets costs about one comparison for each of them, and no link is lost.
+this leaves in different groups are then compared with each other inside the join of
+their bucket, which gives out only true links. A bucket of sets that are all similar to
+the least one so costs one comparison for each.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import components
@@ -79,6 +80,17 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def shingle_arrays(texts: DataFrame) -> DataFrame:
+    """``set_id`` and the distinct ``shingles`` of every text."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = pa.array([s.view(np.int64) for s in shingle_sets(_texts(batch.column(1)))], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["set_id", "shingles"])
+
+    return texts.select("set_id", "text").mapInArrow(collect, "set_id bigint, shingles array<bigint>")
+
+
 def similar_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Set and component of every set that is linked with another.
 
@@ -112,21 +124,24 @@ def similar_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     parts = placed.groupBy("bucket", "component").count()
     mixed = parts.groupBy("bucket").agg(F.sum("count").alias("sets"), F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
     mixed = mixed.where("parts > 1 and sets > 2").select("bucket", F.col("main.component").alias("main"))
-    rest = stored(
-        placed.where("set_id != leader").join(mixed, "bucket")
-        .join(first.select(F.col("a").alias("set_id"), F.col("b").alias("leader"), (1 - F.col("shared") / F.col("joined")).alias("away")), ["set_id", "leader"]),
-        "mixed_buckets",
-    )
+    led_by = first.select(F.col("a").alias("set_id"), F.col("b").alias("leader"), "shared")
+    rest = placed.where("set_id != leader").join(mixed, "bucket").join(led_by, ["set_id", "leader"])
+    rest = stored(rest.join(shingle_arrays(texts.join(rest.select("set_id").distinct(), "set_id", "left_semi")), "set_id"), "mixed_buckets")
     x, y = rest.where("component != main").alias("x"), rest.alias("y")
-    # Jaccard distance is a metric: sets at too different distances from the leader can't be similar.
-    near = F.abs(F.col("x.away") - F.col("y.away")) <= 1 - SIMILAR_PERCENT / 100 + 1e-9
-    sizes = 100 * F.least("x.n_shingles", "y.n_shingles") >= SIMILAR_PERCENT * F.greatest("x.n_shingles", "y.n_shingles")
+
+    def enough(shared: Column) -> Column:
+        return (100 + SIMILAR_PERCENT) * shared >= SIMILAR_PERCENT * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+
+    # What two sets share lies within the leader or outside it, which bounds it before any comparison.
+    within = F.least("x.shared", "y.shared")
+    outside = F.least(F.col("x.n_shingles") - F.col("x.shared"), F.col("y.n_shingles") - F.col("y.shared"))
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id"))
-    across = (
-        x.join(y, F.col("x.bucket") == F.col("y.bucket")).where((F.col("x.component") != F.col("y.component")) & near & sizes & once)
-        .select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b")).distinct()
+    similar = enough(within + outside) & enough(F.size(F.array_intersect("x.shingles", "y.shingles")))
+    more = stored(
+        x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & once & similar)
+        .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct(),
+        "more_links",
     )
-    more = stored(compare(across, texts).where(linked).select("a", "b"), "more_links")
     if more.isEmpty():
         return groups
     return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
