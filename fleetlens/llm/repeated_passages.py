@@ -25,7 +25,7 @@ from fleetlens.llm.tables import read_documents, stored, with_row_key
 #: Bytes of a passage.
 PASSAGE = 50
 #: Bytes of the strings that anchors are chosen from.
-ANCHOR = 16
+ANCHOR = 24
 #: Distinct pieces indexed together by one task.
 GROUP_PIECES = 30_000
 #: No UTF-8 text holds this byte.
@@ -67,13 +67,13 @@ def _shared_anchors(texts: DataFrame) -> DataFrame:
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a = batch.column(1).to_numpy()
-            same = np.concatenate([[True], a[1:] == a[:-1], [True]])
+            text, anchor = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            same = np.concatenate([[True], (anchor[1:] == anchor[:-1]) & (text[1:] != text[:-1]), [True]])
             yield batch.filter(pa.array(same[1:] | same[:-1]))
 
     listed = stored(texts.mapInArrow(list_anchors, "text_hash bigint, anchors array<bigint>"), "anchors")
     rows = listed.select("text_hash", F.explode("anchors").alias("anchor"))
-    rows = rows.repartitionByRange("anchor", "text_hash").sortWithinPartitions("anchor")
+    rows = rows.repartitionByRange("anchor", "text_hash").sortWithinPartitions("anchor", "text_hash")
     return rows.mapInArrow(repeated, "text_hash bigint, anchor bigint")
 
 
@@ -104,14 +104,16 @@ def earlier_passages(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"piece_id": group["piece_id"], "first_id": group["first_id"], "earlier": runs})
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
-    """``text_hash``, ``text`` and ``starts`` of repeated passages for texts that may have some.
+def repeated_spans(rows: DataFrame, first: DataFrame) -> DataFrame:
+    """``text_hash``, ``text`` and ``starts`` of repeated passages for texts that have some.
 
-    ``texts`` has distinct texts: ``text_hash``, ``text`` as bytes and the least ``doc_id`` with it.
+    ``rows`` has ``text_hash`` and ``text`` of all documents, ``first`` the least ``first_id`` with each text.
     """
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+    id_type = first.schema["first_id"].dataType.simpleString()
+    texts = rows.where(F.octet_length("text") >= PASSAGE).select("doc_id", "text_hash", F.encode("text", "UTF-8").alias("text"))
     wanted = _shared_anchors(texts.select("text_hash", "text")).groupBy("text_hash").agg(F.collect_set("anchor").alias("wanted"))
-    texts = stored(texts.join(wanted, "text_hash"), "texts_with_shared_anchors")
+    texts = texts.join(wanted.join(first, "text_hash"), "text_hash").where("doc_id = first_id").dropDuplicates(["text_hash"])
+    texts = stored(texts.select("text_hash", "doc_id", "text", "wanted"), "texts_with_shared_anchors")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,11 +159,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     size = F.octet_length("text").cast("bigint").alias("n_bytes")
     all_rows = stored(rows.select("doc_id", "text_hash", size, F.sha2("text", 256).alias("sha256")), "document_hashes")
     first = stored(all_rows.where("doc_id is not null").groupBy("text_hash").agg(F.min("doc_id").alias("first_id")), "first_documents")
-    named = first.withColumnsRenamed({"text_hash": "of_text"})
-    texts = rows.where(F.octet_length("text") >= PASSAGE).join(
-        named, (F.col("text_hash") == F.col("of_text")) & (F.col("doc_id") == F.col("first_id"))
-    ).dropDuplicates(["text_hash"]).select("text_hash", "doc_id", F.encode("text", "UTF-8").alias("text"))
-    texts = stored(texts, "distinct_texts")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,7 +177,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             columns = [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(hashes)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["text_hash", "kept", "removed", "spans", "kept_hash"])
 
-    changed = repeated_spans(texts).mapInArrow(remove, "text_hash bigint, kept binary, removed bigint, spans bigint, kept_hash string")
+    changed = repeated_spans(rows, first).mapInArrow(remove, "text_hash bigint, kept binary, removed bigint, spans bigint, kept_hash string")
     found = all_rows.join(first, "text_hash", "left").join(changed, "text_hash", "left")
     copy = F.coalesce((F.col("doc_id") > F.col("first_id")) & (F.col("n_bytes") >= PASSAGE), F.lit(False))
     own = F.col("removed").isNotNull() & F.col("doc_id").isNotNull()
