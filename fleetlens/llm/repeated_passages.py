@@ -26,8 +26,8 @@ from fleetlens.llm.tables import read_documents, stored, with_row_key
 PASSAGE = 50
 #: Bytes of the strings that anchors are chosen from.
 ANCHOR = 24
-#: Distinct pieces indexed together by one task.
-GROUP_PIECES = 30_000
+#: Pieces, equal ones included, whose distinct ones are indexed together by one task.
+GROUP_PIECES = 50_000
 #: No UTF-8 text holds this byte.
 BETWEEN = b"\xff"
 
@@ -41,16 +41,19 @@ def _sliding(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(least[:n], least[width - size : width - size + n])
 
 
+def _string_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all strings of ``width`` bytes."""
+    power, inverse = _powers(1 << max(data.size.bit_length(), 21))
+    sums = np.zeros(data.size + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[data] * power[: data.size], out=sums[1:])
+    return mix((sums[width:] - sums[:-width]) * inverse[: data.size - width + 1])
+
+
 def anchors(text: bytes) -> np.ndarray:
     """The anchor of the passage that starts at each byte; none for a shorter text."""
     if len(text) < PASSAGE:
         return np.zeros(0, np.int64)
-    data = np.frombuffer(text, np.uint8)
-    power, inverse = _powers(1 << max(data.size.bit_length(), 21))
-    sums = np.zeros(data.size + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * power[: data.size], out=sums[1:])
-    n = data.size - ANCHOR + 1
-    return _sliding(mix((sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[:n]), PASSAGE - ANCHOR + 1).view(np.int64)
+    return _sliding(_string_hashes(np.frombuffer(text, np.uint8), ANCHOR), PASSAGE - ANCHOR + 1).view(np.int64)
 
 
 def _shared_anchors(texts: DataFrame) -> DataFrame:
@@ -87,25 +90,44 @@ def cut_pieces(text: bytes, wanted: np.ndarray) -> Iterator[tuple[int, int, byte
             yield int(own[a]), start, text[start : min(start + PASSAGE, b) + PASSAGE - 1]
 
 
-def earlier_passages(group: pd.DataFrame) -> pd.DataFrame:
-    """For the first document of each distinct piece: the runs of bytes that a still earlier one has."""
-    pieces = group["piece"].tolist()
-    ids, rank = np.unique(group["first_id"].to_numpy(), return_inverse=True)
+def _joined(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """One text of all pieces, where each starts, and the place and the piece of every passage."""
     starts = np.cumsum([0] + [len(p) + 1 for p in pieces])
-    same = RunIndex(np.frombuffer(BETWEEN.join(pieces) + BETWEEN, np.uint8)).repeats(PASSAGE)
-    passages = np.concatenate([np.arange(s, s + len(p) - PASSAGE + 1) for s, p in zip(starts, pieces, strict=False)])
-    owner = np.repeat(np.arange(len(pieces)), [len(p) - PASSAGE + 1 for p in pieces])
+    counts = np.array([len(p) - PASSAGE + 1 for p in pieces])
+    owner = np.repeat(np.arange(len(pieces)), counts)
+    within = np.arange(owner.size) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.frombuffer(BETWEEN.join(pieces) + BETWEEN, np.uint8), starts, starts[owner] + within, owner
+
+
+def earlier_passages(group: pd.DataFrame) -> pd.DataFrame:
+    """For the first document of each distinct piece: the runs of bytes that a still earlier one has.
+
+    Most pieces share no passage with a different one. Hashes tell these, and only the others are indexed.
+    """
+    result = pd.DataFrame({"piece_id": group["piece_id"], "first_id": group["first_id"], "earlier": [[] for _ in range(len(group))]})
+    text, _, passages, owner = _joined(group["piece"].tolist())
+    _, same, counts = np.unique(_string_hashes(text, PASSAGE)[passages], return_inverse=True, return_counts=True)
+    chosen = np.unique(owner[counts[same] > 1])
+    if not chosen.size:
+        return result
+    text, starts, passages, owner = _joined(group["piece"].iloc[chosen].tolist())
+    ids, rank = np.unique(group["first_id"].to_numpy()[chosen], return_inverse=True)
+    same = RunIndex(text).repeats(PASSAGE)
     least = np.full(same.size, ids.size)
     np.minimum.at(least, same[passages], rank[owner])
     earlier = least[same[passages]] < rank[owner]
-    runs: list[list[int]] = [[] for _ in pieces]
-    for at, piece in zip((passages[earlier] - starts[owner[earlier]]).tolist(), owner[earlier].tolist(), strict=True):
-        runs[piece].append(at)
-    return pd.DataFrame({"piece_id": group["piece_id"], "first_id": group["first_id"], "earlier": runs})
+    inside = np.concatenate([[False], earlier, [False]])
+    between = np.concatenate([[True], owner[1:] != owner[:-1], [True]])
+    begins = np.flatnonzero(inside[1:-1] & (~inside[:-2] | between[:-1]))
+    ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | between[1:]))
+    for a, b in zip(begins, ends, strict=True):
+        offset = starts[owner[a]]
+        result["earlier"].iat[chosen[owner[a]]].append({"start": int(passages[a] - offset), "end": int(passages[b] - offset) + PASSAGE})
+    return result
 
 
 def repeated_spans(rows: DataFrame, first: DataFrame) -> DataFrame:
-    """``text_hash``, ``text`` and ``starts`` of repeated passages for texts that have some.
+    """``text_hash``, ``text``, ``starts`` and ``ends`` of the repeated stretches, for texts that have some.
 
     ``rows`` has ``text_hash`` and ``text`` of all documents, ``first`` the least ``first_id`` with each text.
     """
@@ -135,15 +157,16 @@ def repeated_spans(rows: DataFrame, first: DataFrame) -> DataFrame:
         cut, f"text_hash bigint, doc_id {id_type}, anchor bigint, start int, piece binary"
     )
     pieces = stored(pieces.withColumn("piece_id", F.xxhash64("anchor", "piece")), "pieces")
-    distinct = stored(pieces.groupBy("piece_id", "anchor", "piece").agg(F.min("doc_id").alias("first_id")), "distinct_pieces")
-    groups = -(-distinct.count() // GROUP_PIECES) or 1
-    found = distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group")).applyInPandas(
-        earlier_passages, f"piece_id bigint, first_id {id_type}, earlier array<int>"
+    groups = -(-pieces.count() // GROUP_PIECES) or 1
+    found = pieces.groupBy("piece_id", "anchor", "piece").agg(F.min("doc_id").alias("first_id")).groupBy(
+        F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group")
+    ).applyInPandas(earlier_passages, f"piece_id bigint, first_id {id_type}, earlier array<struct<start:int,end:int>>")
+    places = pieces.select("text_hash", "doc_id", "start", F.octet_length("piece").alias("size"), "piece_id").join(found, "piece_id")
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
+    runs = F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.col("earlier"))
+    hits = places.select("text_hash", "start", F.inline(runs).alias("a", "b")).groupBy("text_hash").agg(
+        F.collect_list(F.col("start") + F.col("a")).alias("starts"), F.collect_list(F.col("start") + F.col("b")).alias("ends")
     )
-    every = F.sequence(F.lit(0), F.length("piece") - PASSAGE)
-    starts = F.when(F.col("doc_id") > F.col("first_id"), every).otherwise(F.col("earlier"))
-    hits = pieces.join(found, "piece_id").select("text_hash", F.transform(starts, lambda s: s + F.col("start")).alias("starts"))
-    hits = hits.where(F.size("starts") > 0).groupBy("text_hash").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     return texts.select("text_hash", "text").join(hits, "text_hash")
 
 
@@ -163,12 +186,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed, spans = [], [], []
-            for text, starts in zip(batch.column(1), batch.column(2), strict=True):
+            for text, starts, ends in zip(*batch.columns[1:], strict=True):
                 data = np.frombuffer(text.as_py(), np.uint8)
                 steps = np.zeros(data.size + 1, np.int64)
-                at = np.unique(starts.values.to_numpy())
-                steps[at] += 1
-                np.subtract.at(steps, at + PASSAGE, 1)
+                np.add.at(steps, starts.values.to_numpy(), 1)
+                np.subtract.at(steps, ends.values.to_numpy(), 1)
                 gone = np.cumsum(steps[:-1]) > 0
                 kept.append(data[~gone].tobytes())
                 removed.append(int(gone.sum()))
