@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.run_index import RunIndex
 from fleetlens.llm.shingles import BYTE_VALUES, _powers, mix
-from fleetlens.llm.tables import read_documents, stored, with_row_key
+from fleetlens.llm.tables import read_documents, release_shuffles, stored, with_row_key
 
 #: Bytes of a passage.
 PASSAGE = 50
@@ -74,7 +74,7 @@ def _shared_anchors(texts: DataFrame) -> DataFrame:
             same = np.concatenate([[True], (anchor[1:] == anchor[:-1]) & (text[1:] != text[:-1]), [True]])
             yield batch.filter(pa.array(same[1:] | same[:-1]))
 
-    listed = stored(texts.mapInArrow(list_anchors, "text_hash bigint, anchors array<bigint>"), "anchors")
+    listed = texts.mapInArrow(list_anchors, "text_hash bigint, anchors array<bigint>")
     rows = listed.select("text_hash", F.explode("anchors").alias("anchor"))
     rows = rows.repartitionByRange("anchor", "text_hash").sortWithinPartitions("anchor", "text_hash")
     return rows.mapInArrow(repeated, "text_hash bigint, anchor bigint")
@@ -136,6 +136,7 @@ def repeated_spans(rows: DataFrame, first: DataFrame) -> DataFrame:
     wanted = _shared_anchors(texts.select("text_hash", "text")).groupBy("text_hash").agg(F.collect_set("anchor").alias("wanted"))
     texts = texts.join(wanted.join(first, "text_hash"), "text_hash").where("doc_id = first_id").dropDuplicates(["text_hash"])
     texts = stored(texts.select("text_hash", "doc_id", "text", "wanted"), "texts_with_shared_anchors")
+    release_shuffles(rows.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,6 +158,7 @@ def repeated_spans(rows: DataFrame, first: DataFrame) -> DataFrame:
         cut, f"text_hash bigint, doc_id {id_type}, anchor bigint, start int, piece binary"
     )
     pieces = stored(pieces.withColumn("piece_id", F.xxhash64("anchor", "piece")), "pieces")
+    release_shuffles(rows.sparkSession)
     groups = -(-pieces.count() // GROUP_PIECES) or 1
     found = pieces.groupBy("piece_id", "anchor", "piece").agg(F.min("doc_id").alias("first_id")).groupBy(
         F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group")

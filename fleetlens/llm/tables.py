@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return stage_parquet(spark, df, fresh_folder(spark, name))
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Lets the executors delete the shuffle files of finished work.
+
+    They stay until the Spark driver collects the plans that wrote them, which may take half an
+    hour; jobs that shuffle all texts more than once would need disk for every time.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 #: Names a row of ``documents`` in joins back to the table, also when ids repeat or are null.
 ROW_KEY = ["doc_id", "text_hash"]
 
