@@ -134,7 +134,7 @@ def repeated_spans(rows: DataFrame, first: DataFrame) -> DataFrame:
     id_type = first.schema["first_id"].dataType.simpleString()
     texts = rows.where(F.octet_length("text") >= PASSAGE).select("doc_id", "text_hash", F.encode("text", "UTF-8").alias("text"))
     wanted = _shared_anchors(texts.select("text_hash", "text")).groupBy("text_hash").agg(F.collect_set("anchor").alias("wanted"))
-    texts = texts.join(wanted.join(first, "text_hash"), "text_hash").where("doc_id = first_id").dropDuplicates(["text_hash"])
+    texts = texts.join(wanted.join(first, "text_hash"), "text_hash").where("doc_id = first_id").dropDuplicates(["text_hash", "doc_id"])
     texts = stored(texts.select("text_hash", "doc_id", "text", "wanted"), "texts_with_shared_anchors")
     release_shuffles(rows.sparkSession)
 
