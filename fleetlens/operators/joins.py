@@ -21,14 +21,11 @@ Strategies:
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 # Largest dimension, in rows, that the broadcast strategy sends to every executor.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -40,17 +37,20 @@ def _ordered(joined: DataFrame, fact: DataFrame, dim: DataFrame, on: Sequence[st
     return joined.select(*fact.columns, *[c for c in dim.columns if c not in keys])
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """``(F.broadcast(dim), True)`` when dim has at most ``max_rows`` rows, else ``(dim, False)``.
+class TooLargeToBroadcast(ValueError):
+    """A dimension with more rows than every executor may be asked to hold."""
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``dim`` marked for broadcast; raises when it has more than ``max_rows`` rows.
 
     Counting the dimension is one cheap job over the small side; it bounds what
-    every executor must hold in memory.
+    every executor must hold in memory. Beyond the bound the caller chooses another strategy.
     """
     rows = dim.count()
-    if rows <= max_rows:
-        return F.broadcast(dim), True
-    log.warning("dimension has %d rows (> %d); not broadcasting it", rows, max_rows)
-    return dim, False
+    if rows > max_rows:
+        raise TooLargeToBroadcast(f"the dimension has {rows} rows, more than {max_rows}; use strategy 'merge'")
+    return F.broadcast(dim)
 
 
 def salt_column(n: int, row_key: Sequence[str]) -> Column:
@@ -88,10 +88,7 @@ def enrich(
     if strategy == "auto":
         joined = fact.join(dim, keys, "inner")
     elif strategy == "broadcast":
-        side, _ = broadcast_if_small(dim, max_broadcast_rows)
-        if side is dim:
-            side = dim.hint("merge")
-        joined = fact.join(side, keys, "inner")
+        joined = fact.join(bounded_broadcast(dim, max_broadcast_rows), keys, "inner")
     elif strategy == "merge":
         joined = fact.join(dim.hint("merge"), keys, "inner")
     elif strategy == "salted":

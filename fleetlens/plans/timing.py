@@ -13,6 +13,7 @@ import time
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,25 +46,36 @@ def median_seconds(action: Callable[[], object], runs: int = RUNS) -> float:
     return statistics.median(times)
 
 
+# The parts of the event log that tell which tasks belong to a job group and what they spilled.
+EVENT_SCHEMA = (
+    "Event string, `Stage ID` bigint, `Stage IDs` array<bigint>, Properties struct<`spark.jobGroup.id`: string>, "
+    "`Task Metrics` struct<`Memory Bytes Spilled`: bigint, `Disk Bytes Spilled`: bigint>"
+)
+
+
 def _spill_bytes(spark: SparkSession, group: str) -> int | None:
-    """Bytes spilled (memory + disk) by the jobs of a job group, from the event log when it is on."""
-    if spark.conf.get("spark.eventLog.enabled", "false").lower() != "true":
-        return None
+    """Bytes spilled (memory + disk) by the jobs of a job group; null when no event log can be read.
+
+    The log may be one file or, when it is rolling, a folder of files.
+    """
     log_dir = spark.conf.get("spark.eventLog.dir", None)
-    if not log_dir:
+    if spark.conf.get("spark.eventLog.enabled", "false").lower() != "true" or not log_dir:
         return None
     app = spark.sparkContext.applicationId
-    events = spark.read.json(f"{log_dir.rstrip('/')}/{app}*")
-    if "Event" not in events.columns:
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{app}*")
+    try:
+        lines = reader.text(log_dir)
+        events = lines.where(F.col("value").contains("SparkListener")).select(F.from_json("value", EVENT_SCHEMA).alias("e")).select("e.*")
+        jobs = events.where(
+            (F.col("Event") == "SparkListenerJobStart") & (F.col("Properties.`spark.jobGroup.id`") == group)
+        ).select(F.explode("Stage IDs").alias("stage"))
+        tasks = events.where(F.col("Event") == "SparkListenerTaskEnd").select(
+            F.col("Stage ID").alias("stage"),
+            (F.col("Task Metrics.`Memory Bytes Spilled`") + F.col("Task Metrics.`Disk Bytes Spilled`")).alias("spill"),
+        )
+        total = tasks.join(jobs.distinct(), "stage", "left_semi").agg(F.sum("spill")).first()[0]
+    except AnalysisException:
         return None
-    jobs = events.where(
-        (F.col("Event") == "SparkListenerJobStart") & (F.col("Properties.`spark.jobGroup.id`") == group)
-    ).select(F.explode("Stage IDs").alias("stage"))
-    tasks = events.where(F.col("Event") == "SparkListenerTaskEnd").select(
-        F.col("Stage ID").alias("stage"),
-        (F.col("Task Metrics.`Memory Bytes Spilled`") + F.col("Task Metrics.`Disk Bytes Spilled`")).alias("spill"),
-    )
-    total = tasks.join(jobs.distinct(), "stage", "left_semi").agg(F.sum("spill")).first()[0]
     return int(total or 0)
 
 

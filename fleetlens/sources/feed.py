@@ -65,7 +65,8 @@ def _decimal_ok(f: Column) -> Column:
 def _timestamp(f: Column) -> Column:
     """A real calendar time written exactly ``yyyy-MM-dd HH:mm:ss``, as timestamp_ntz; else null."""
     parts = [F.substring(f, pos, length).cast("int") for pos, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
-    return F.when(f.rlike(_TIMESTAMP_SHAPE), F.try_make_timestamp_ntz(*parts))
+    # The constructor would carry a 60th second over into the next minute.
+    return F.when(f.rlike(_TIMESTAMP_SHAPE) & (F.substring(f, 18, 2) < "60"), F.try_make_timestamp_ntz(*parts))
 
 
 def parse_feed_lines(feed_lines: DataFrame, header: str = FEED_HEADER) -> DataFrame:

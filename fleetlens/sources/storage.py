@@ -26,8 +26,9 @@ CSV_OPTIONS: dict[str, str] = {
     "quote": '"',
     "escape": '"',
 }
-# Nulls use Spark's default text form, an empty field, so they read back as null. CSV has no
-# second marker that cannot collide with data, so an empty string also reads back as null.
+# The writer leaves a null field empty and quotes an empty string. With a null marker that no data holds,
+# the reader keeps the two apart.
+NULL_MARKER = "\u0001null"
 
 
 class FormatUnavailable(RuntimeError):
@@ -66,6 +67,7 @@ def read_csv(
     """
     opts = dict(options or CSV_OPTIONS)
     opts["multiLine"] = "true" if multi_line else "false"
+    opts.setdefault("nullValue", NULL_MARKER)
     opts.setdefault("mode", "FAILFAST")
     return spark.read.schema(schema).options(**opts).csv(path)
 
@@ -102,19 +104,17 @@ def read_delta(spark: SparkSession, path: str) -> DataFrame:
 def write_in_files(df: DataFrame, path: str, files: int = 2) -> None:
     """Write Parquet as exactly ``files`` data files without a full shuffle.
 
-    With at least ``files`` input partitions they are merged by ``coalesce``,
-    which moves no rows across the network. With fewer, each partition is split
-    by a per-file row cap derived from the row count.
+    Input partitions are merged by ``coalesce``, which moves no rows across the network. Where
+    that leaves a file without rows, one task writes all and starts a new file after each equal share.
     """
-    partitions = df.rdd.getNumPartitions()
-    writer = df.write.mode("overwrite")
-    if partitions >= files:
-        writer = df.coalesce(files).write.mode("overwrite")
+    merged = df.coalesce(files)
+    filled = merged.groupBy(F.spark_partition_id()).count()
+    parts = [row["count"] for row in filled.collect()]
+    if len(parts) == files:
+        merged.write.mode("overwrite").parquet(path)
     else:
-        rows = df.count()
-        per_file = max(1, math.ceil(rows / files))
-        writer = writer.option("maxRecordsPerFile", per_file)
-    writer.parquet(path)
+        per_file = max(1, math.ceil(sum(parts) / files))
+        df.coalesce(1).write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(path)
 
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:

@@ -19,11 +19,15 @@ def windowed_health(
     """Per (event-time window, registered vehicle): readings, means, flag counts and raw risk.
 
     A reading counts in its window only when it arrives at most ``lateness``
-    after the window ends; the watermark trails the newest event time by
-    ``lateness``, so each window is emitted once, after it closes, and its
-    state is then dropped. The registry is joined as a static table.
+    after the window ends. Arrivals go on when no newer reading is taken, so the
+    watermark follows them: each reading passes it twice, by its event time and by its
+    arrival, and only the first counts. Each window is emitted once, after it
+    closes, and its state is then dropped. The registry is joined as a static table.
     """
-    timed = stream.withColumn("_event", as_instant("event_time")).withWatermark("_event", lateness)
+    times = F.array_distinct(F.array(as_instant("event_time"), as_instant("received_at")))
+    timed = stream.withColumn("_event", F.explode(times)).withWatermark("_event", lateness)
+    # The filter names _event, so it stays above the watermark.
+    timed = timed.where(F.col("_event") == as_instant("event_time"))
     windowed = timed.withColumn("_w", F.window("_event", window))
     on_time = windowed.where(
         as_instant("received_at") <= F.col("_w.end") + F.expr(f"INTERVAL {lateness}")
@@ -93,7 +97,7 @@ SELECT window_start, window_end, vehicle_id, CAST(count(*) AS BIGINT) AS reading
             + 3 * count(*) FILTER (WHERE engine_temp > 110) AS BIGINT) AS raw_risk
 FROM w
 WHERE received_at <= window_end + INTERVAL 2 HOUR
-  AND window_end + INTERVAL 2 HOUR <= (SELECT max(event_time) FROM telemetry)
+  AND window_end + INTERVAL 2 HOUR <= (SELECT max(received_at) FROM telemetry)
 GROUP BY window_start, window_end, vehicle_id
 """
 

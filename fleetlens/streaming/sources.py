@@ -31,6 +31,6 @@ def start(df: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet", avail
     return writer.start(sink)
 
 
-def land_telemetry(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+def land_telemetry(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Continuously land arriving telemetry files in a Parquet table, unchanged."""
     return start(telemetry_stream(spark, source, max_files_per_trigger), table, checkpoint)

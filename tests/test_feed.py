@@ -21,6 +21,7 @@ LINES = [
     (8, "2025-06-01 10:00:00,VH1,10,90,50,40.1", "field_count"),
     (9, "2025-06-01 10:00:00,VH1,10,90,50,40.1,-3.2,9", "field_count"),
     (10, "2025-02-30 10:00:00,VH1,10,90,50,40.1,-3.2", "bad_timestamp"),
+    (18, "2025-06-01 10:00:60,VH1,10,90,50,40.1,-3.2", "bad_timestamp"),
     (11, "2025/06/01 10:00:00,VH1,10,90,50,40.1,-3.2", "bad_timestamp"),
     (12, "2025-06-01 10:00:00,,10,90,50,40.1,-3.2", "missing_vehicle"),
     (13, "2025-06-01 10:00:00,VH1,NA,90,50,40.1,-3.2", "bad_number"),
@@ -56,7 +57,7 @@ def test_ingest_writes_both_sides(spark):
     feed.ingest(lines_df(spark), folder)
     valid = feed.read_ingested(spark, folder, "valid")
     bad = feed.read_ingested(spark, folder, "quarantined")
-    assert valid.count() == 4 and bad.count() == 9
+    assert valid.count() == 4 and bad.count() == 10
     assert bad.where(F.col("line_id") == 8).first()["line"] == LINES[7][1]
 
 

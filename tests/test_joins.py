@@ -37,10 +37,9 @@ def test_broadcast_plan_never_shuffles_readings(spark, small_dir):
     assert "SortMergeJoin" not in text
 
 
-def test_broadcast_falls_back_beyond_row_limit(spark, small_dir):
-    df = joins.enrich(read_telemetry(spark, small_dir), read_vehicles(spark, small_dir), strategy="broadcast", max_broadcast_rows=3)
-    df.collect()
-    assert "SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString()
+def test_broadcast_beyond_row_limit_is_refused(spark, small_dir):
+    with pytest.raises(joins.TooLargeToBroadcast, match="more than 3"):
+        joins.enrich(read_telemetry(spark, small_dir), read_vehicles(spark, small_dir), strategy="broadcast", max_broadcast_rows=3)
 
 
 @pytest.mark.parametrize("strategy", ["merge", "salted"])

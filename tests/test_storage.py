@@ -53,6 +53,21 @@ def test_write_in_two_files(spark, small_dir, partitions):
     assert storage.read_parquet(spark, folder, TELEMETRY_SCHEMA).count() == telemetry.count()
 
 
+def test_two_files_hold_rows_when_only_one_partition_does(spark):
+    df = spark.range(0, 40, 1, 4).where("id < 10")
+    folder = tempfile.mkdtemp(prefix="fleetlens-two-")
+    storage.write_in_files(df, folder, files=2)
+    files = [f"{folder}/{f}" for f in os.listdir(folder) if f.startswith("part-")]
+    assert [spark.read.parquet(f).count() for f in files] == [5, 5]
+
+
+def test_csv_keeps_empty_strings_and_nulls_apart(spark):
+    folder = tempfile.mkdtemp(prefix="fleetlens-csv-")
+    df = spark.createDataFrame([(1, ""), (2, None), (3, "x")], "id int, name string")
+    storage.write_csv(df, folder)
+    assert sorted(map(tuple, storage.read_csv(spark, folder, df.schema).collect())) == [(1, ""), (2, None), (3, "x")]
+
+
 def test_footprint_matches_files_on_disk(spark, small_dir):
     telemetry = read_telemetry(spark, small_dir)
     csv_dir, pq_dir = tempfile.mkdtemp(prefix="fleetlens-fc-"), tempfile.mkdtemp(prefix="fleetlens-fp-")

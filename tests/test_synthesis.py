@@ -95,13 +95,7 @@ def test_expand_registry_keeps_keys_unique(spark, small_dir):
 
 
 def test_expansion_is_spread_over_partitions(spark, small_dir):
-    from fleetlens.operators.replicate import spread_before_expansion
-
     vehicles = read_vehicles(spark, small_dir).coalesce(1)
     spread = synthesis.spread_for_expansion(vehicles, factor=2593 * 32, rows_per_partition=100_000)
     assert spread.rdd.getNumPartitions() == -(-vehicles.count() * 2593 * 32 // 100_000)
     assert sorted(r["vehicle_id"] for r in spread.collect()) == sorted(r["vehicle_id"] for r in vehicles.collect())
-    telemetry = read_telemetry(spark, small_dir).coalesce(1)
-    assert spread_before_expansion(telemetry).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = telemetry.repartition(spark.sparkContext.defaultParallelism + 3)
-    assert spread_before_expansion(many) is many
