@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,10 @@ def release_shuffles(spark: SparkSession) -> None:
     They stay until the Spark driver collects the plans that wrote them, which may take half an
     hour; jobs that shuffle all texts more than once would need disk for every time.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # listeners still hold the last plan for a moment
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
 
 
 #: Names a row of ``documents`` in joins back to the table, also when ids repeat or are null.
