@@ -163,6 +163,8 @@ def repeated_spans(rows: DataFrame, first: DataFrame) -> DataFrame:
     found = pieces.groupBy("piece_id", "anchor", "piece").agg(F.min("doc_id").alias("first_id")).groupBy(
         F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group")
     ).applyInPandas(earlier_passages, f"piece_id bigint, first_id {id_type}, earlier array<struct<start:int,end:int>>")
+    found = stored(found, "earlier_passages")
+    release_shuffles(rows.sparkSession)
     places = pieces.select("text_hash", "doc_id", "start", F.octet_length("piece").alias("size"), "piece_id").join(found, "piece_id")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
     runs = F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.col("earlier"))
