@@ -11,7 +11,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +21,30 @@ from fleetlens.llm.tables import read_documents
 
 #: The mark that stands for a space in the vocabulary.
 SPACE = "▁"
-#: Words that a Python worker remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 300_000
+#: Words that a Python worker remembers before it starts afresh, and their greatest length; they bound its memory to about 200 MB.
+REMEMBERED_WORDS = 1_500_000
+REMEMBERED_LENGTH = 64
+#: Marks that close a word and are counted apart from it.
+MARKS = ".,!?"
 #: A word with the spaces before it, or spaces at the end of a text.
 WORD_WITH_SPACES = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
 
 
+class Remembered(dict):
+    """Results of ``count`` by word; starts afresh when it holds ``REMEMBERED_WORDS``."""
+
+    def __init__(self, count: Callable[[str], int]):
+        self.count = count
+
+    def __missing__(self, word: str) -> int:
+        n = self.count(word)
+        if len(word) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = n
+        return n
+
+
 class MergeCounter:
     """Counts the tokens of texts for one sentencepiece BPE vocabulary."""
 
@@ -36,8 +54,9 @@ class MergeCounter:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = [i for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         pieces = {model.id_to_piece(i): model.get_score(i) for i in ids}
+        order = {score: rank for rank, score in enumerate(sorted(set(pieces.values()), reverse=True))}
         #: Rank of each mergeable piece; the best score merges first.
-        self.ranks = {piece: -score for piece, score in pieces.items() if len(piece) > 1}
+        self.ranks = {piece: order[score] for piece, score in pieces.items() if len(piece) > 1}
         if any(SPACE in piece.lstrip(SPACE) for piece in pieces):
             raise ValueError(f"{model_file}: a piece spans two words, so texts can't be counted word by word")
         self.single = {piece for piece in pieces if len(piece) == 1}
@@ -45,69 +64,57 @@ class MergeCounter:
         self.lines_apart = not any("\n" in piece for piece in self.ranks)
         #: Neighbouring characters within pieces: no token spans any other two.
         self.pairs = {piece[i : i + 2] for piece in self.ranks for i in range(len(piece) - 1)}
-        self.counts: dict[str, int] = {}
-        self.parts: dict[str, int] = {}
+        self.counts = Remembered(self.word)
+        self.parts = Remembered(self.merge)
+        self.marks = {mark: self.merge(mark) for mark in MARKS}
 
     def merge(self, word: str) -> int:
-        """Tokens of one word: pop the best adjacent pair until none is left."""
-        ranks = self.ranks
+        """Tokens of one word: its symbols, less one for each merge of the best adjacent pair."""
+        ranks, push, pop = self.ranks, heapq.heappush, heapq.heappop
         symbols: list[str | None] = list(word)
-        end = len(symbols)
+        tokens = end = len(symbols)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        heap = [(ranks[pair], i, pair) for i in range(end - 1) if (pair := word[i : i + 2]) in ranks]
+        # A pair is one number, its rank before its place: such a heap compares much faster than one of tuples.
+        heap = [ranks[pair] * end + i for i in range(end - 1) if (pair := word[i : i + 2]) in ranks]
         heapq.heapify(heap)
         while heap:
-            _, i, pair = heapq.heappop(heap)
-            left = symbols[i]
-            j = after[i]
-            if left is None or j >= end or left + symbols[j] != pair:
+            rank, i = divmod(pop(heap), end)
+            left, j = symbols[i], after[i]
+            if left is None or j == end or ranks.get(pair := left + symbols[j]) != rank:
                 continue  # one of the two has been merged with another neighbour meanwhile
             symbols[i], symbols[j] = pair, None
+            tokens -= 1
             after[i] = k = after[j]
             if k < end:
                 before[k] = i
                 if (joined := pair + symbols[k]) in ranks:
-                    heapq.heappush(heap, (ranks[joined], i, joined))
+                    push(heap, ranks[joined] * end + i)
             if (h := before[i]) >= 0 and (joined := symbols[h] + pair) in ranks:
-                heapq.heappush(heap, (ranks[joined], h, joined))
-        # A character outside the vocabulary is spelled out in its UTF-8 bytes.
-        return sum(1 if len(s) > 1 or s in self.single else len(s.encode()) for s in symbols if s is not None)
+                push(heap, ranks[joined] * end + h)
+        if not self.single.issuperset(word):
+            # A character outside the vocabulary is spelled out in its UTF-8 bytes.
+            tokens += sum(len(s.encode()) - 1 for s in symbols if s and len(s) == 1 and s not in self.single)
+        return tokens
 
     def word(self, word: str) -> int:
         """Tokens of a word after a space, or after a line feed that is its first character."""
-        feed = word[:1] == "\n"
-        word = word[1:] if feed else SPACE + word
         # No piece goes from a letter into a closing mark unless the vocabulary has such a pair.
-        n = int(feed)
-        while len(word) > 1 and word[-1] in ".,!?" and word[-2:] not in self.pairs:
-            word, n = word[:-1], n + self.known(word[-1])
-        return n + self.known(word)
-
-    def known(self, word: str) -> int:
-        if (n := self.parts.get(word)) is None:
-            n = self.parts[word] = self.merge(word)
-        return n
-
-    def words(self, words: list[str]) -> int:
-        counts = self.counts
-        try:
-            return sum(map(counts.__getitem__, words))
-        except KeyError:
-            if len(counts) > REMEMBERED_WORDS:
-                counts.clear()
-                self.parts.clear()
-            for word in set(words).difference(counts):
-                counts[word] = self.word(word)
-            return sum(map(counts.__getitem__, words))
+        n, end = 0, len(word)
+        while end > 1 and word[end - 1] in MARKS and word[end - 2 : end] not in self.pairs:
+            end -= 1
+            n += self.marks[word[end]]
+        if n:
+            return n + self.counts[word[:end]]
+        return 1 + self.merge(word[1:]) if word[:1] == "\n" else self.merge(SPACE + word)
 
     def count(self, text: str) -> int:
         if not text:
             return 0
         if self.lines_apart and not (SPACE in text or "  " in text or " \n" in text or text[0] in " \n" or text[-1] == " "):
-            return self.words(text.replace("\n", " \n").split(" "))
+            return sum(map(self.counts.__getitem__, text.replace("\n", " \n").split(" ")))
         text = SPACE + text.replace(" ", SPACE)
         lines = text.split("\n") if self.lines_apart else [text]
-        return sum(self.known(word) for line in lines for word in WORD_WITH_SPACES.findall(line)) + len(lines) - 1
+        return sum(self.parts[word] for line in lines for word in WORD_WITH_SPACES.findall(line)) + len(lines) - 1
 
 
 _counters: dict[str, MergeCounter] = {}
