@@ -97,33 +97,19 @@ def validate(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
     )
 
 
-def unknown_ids(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Distinct non-null telemetry ids missing from the registry, with ``normalised_match``.
-
-    Works on distinct ids only (partial aggregation first), so the registry
-    lookups touch one row per id, never every reading.
-    """
-    ids = telemetry.select("vehicle_id").where(F.col("vehicle_id").isNotNull()).distinct()
-    registry = vehicles.select(F.col("vehicle_id").alias("_registered"))
-    exact = ids.join(registry, ids["vehicle_id"] == registry["_registered"], "left")
-    missing = exact.where(F.col("_registered").isNull()).select("vehicle_id")
-    fixed = missing.join(registry, F.upper(strip_space(missing["vehicle_id"])) == registry["_registered"], "left")
-    return fixed.select("vehicle_id", F.col("_registered").isNotNull().alias("normalised_match"))
-
-
 def orphan_readings(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Readings the registry join drops, the reason, and whether a trimmed upper-case id matches.
 
-    Readings are joined only to the (small) set of unknown ids, which adaptive
-    execution broadcasts when it is small; null ids are picked by a filter.
+    One pass over telemetry: an anti join with the registry's ids, which Spark broadcasts while
+    they are small, leaves few readings to look up by their cleaned id.
     """
-    unregistered = telemetry.join(unknown_ids(telemetry, vehicles), "vehicle_id").select(
-        *telemetry.columns, F.lit("unregistered").alias("reason"), "normalised_match"
-    )
-    null_ids = telemetry.where(F.col("vehicle_id").isNull()).select(
-        *telemetry.columns, F.lit("null_vehicle").alias("reason"), F.lit(False).alias("normalised_match")
+    registered = vehicles.select(F.col("vehicle_id").alias("_registered")).distinct()
+    orphans = telemetry.join(registered, F.col("vehicle_id") == F.col("_registered"), "left_anti")
+    cleaned = F.upper(strip_space(F.col("vehicle_id")))
+    reason = F.when(F.col("vehicle_id").isNull(), "null_vehicle").otherwise("unregistered")
+    return orphans.join(registered, cleaned == F.col("_registered"), "left").select(
+        *telemetry.columns, reason.alias("reason"), F.col("_registered").isNotNull().alias("normalised_match")
     )
-    return unregistered.unionByName(null_ids)
 
 
 def silent_vehicles(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:

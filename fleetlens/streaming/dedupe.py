@@ -1,100 +1,82 @@
-"""First delivery per message on a stream, with state bounded in time.
-
-Deliveries of one message arrive in received_at order across micro-batches,
-but several may share a batch, so the operator keeps per-message state: the
-first batch that sees a message emits its earliest delivery and remembers the
-message; later deliveries are dropped. State is kept until the arrival
-watermark has moved ``horizon`` past the first delivery, then forgotten.
-Spark groups each batch by ``msg_id`` (one shuffle) and keeps the state in its
-checkpointed state store, so a restart never emits a message twice.
-
-Timestamps cross into Python as plain microsecond counts and are restored
-afterwards, which keeps the per-message conversion cheap.
+"""First delivery per message on a stream, with a memory bounded in time.
+
+The stored table is the memory: each micro-batch keeps the first delivery of its
+messages and leaves out those that earlier batches stored within ``horizon``. Rows are
+stored by arrival day and batch, so the lookup reads only the message ids of recent days, and
+a batch that Spark repeats after a failure replaces its own rows. Files that land late
+lose nothing: only the messages already stored are left out, whatever their age.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from fleetlens.streaming.time import as_instant
-
-HORIZON = "24 hours"
-ARRIVAL_DISORDER = "1 minute"
-_ARRIVAL = "_arrival_us"
-_STATE_SCHEMA = "first_arrival_us long"
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
-
-def _interval_micros(text: str) -> int:
-    amount, unit = text.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(amount) * scale * 1_000_000
-
-
-def _first_delivery(columns: list[str], horizon_us: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        best_us = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            i = int(pdf[_ARRIVAL].to_numpy().argmin())
-            us = int(pdf[_ARRIVAL].iat[i])
-            if best_us is None or us < best_us:
-                best, best_us = pdf.iloc[i : i + 1], us
-        if best is None:
-            return
-        state.update((best_us,))
-        state.setTimeoutTimestamp((best_us + horizon_us) // 1000)
-        yield best[columns]
-
-    return step
-
-
-def _to_micros(schema: T.StructType) -> tuple[list, T.StructType, list]:
-    """Columns with wall-clock timestamps as microsecond counts, and the way back."""
-    fwd, back, fields = [], [], []
-    for f in schema.fields:
-        if isinstance(f.dataType, T.TimestampNTZType):
-            fwd.append(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), F.col(f.name)).alias(f.name))
-            back.append(F.timestamp_add("MICROSECOND", F.col(f.name), F.expr(_EPOCH)).alias(f.name))
-            fields.append(T.StructField(f.name, T.LongType()))
-        else:
-            fwd.append(F.col(f.name))
-            back.append(F.col(f.name))
-            fields.append(f)
-    return fwd, T.StructType(fields), back
-
-
-def first_deliveries(
-    stream: DataFrame, key: str = "msg_id", horizon: str = HORIZON, disorder: str = ARRIVAL_DISORDER
-) -> DataFrame:
-    """The earliest delivery of each message, emitted once; later deliveries within ``horizon`` dropped."""
-    fwd, plain_schema, back = _to_micros(stream.schema)
-    columns = plain_schema.fieldNames()
-    prepared = (
-        stream.withColumn("_arrival", as_instant("received_at"))
-        .withWatermark("_arrival", disorder)
-        .select(*fwd, "_arrival", F.unix_micros("_arrival").alias(_ARRIVAL))
-    )
-    deduped = prepared.groupBy(key).applyInPandasWithState(
-        _first_delivery(columns, _interval_micros(horizon)),
-        outputStructType=plain_schema,
-        stateStructType=_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+from pyspark.sql.streaming import StreamingQuery
+
+from fleetlens.operators import quality
+from fleetlens.streaming.sources import triggered
+
+HORIZON = timedelta(hours=24)
+ARRIVAL_DAY = "arrival_day"
+BATCH = "batch"
+
+
+def _stored_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(ARRIVAL_DAY, T.DateType()), T.StructField(BATCH, T.LongType())])
+
+
+def store_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Store one micro-batch by arrival day and batch; storing it again replaces it."""
+    (
+        rows.withColumns({ARRIVAL_DAY: F.to_date("received_at"), BATCH: F.lit(batch_id).cast("bigint")})
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(ARRIVAL_DAY, BATCH)
+        .parquet(table)
     )
-    return deduped.select(*back)
+
+
+def unseen_first_deliveries(batch: DataFrame, stored: DataFrame, batch_id: int, horizon: timedelta = HORIZON) -> DataFrame:
+    """The first delivery of each message in ``batch`` that no other batch has in ``stored``.
+
+    Messages stored more than ``horizon`` before the earliest delivery of the batch are forgotten.
+    """
+    earliest = batch.agg(F.min("received_at").cast("string")).first()[0]
+    firsts = quality.first_deliveries(batch)
+    if earliest is None:
+        return firsts
+    since = F.lit(earliest).cast("timestamp_ntz") - F.lit(horizon)
+    recent = stored.where((F.col(ARRIVAL_DAY) >= F.to_date(since)) & (F.col("received_at") >= since))
+    seen = recent.where(F.col(BATCH) != batch_id).select(F.col("msg_id").alias("_seen"))
+    return firsts.join(seen, F.col("msg_id").eqNullSafe(F.col("_seen")), "left_anti")
+
+
+def land_first_deliveries(
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    then: Callable[[DataFrame, int], None] | None = None,
+    horizon: timedelta = HORIZON,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Store the first delivery of each arriving message in ``table``, once across restarts.
+
+    ``then`` is called after each micro-batch with the rows it stored and its number, which
+    it can be called with again when a batch is repeated.
+    """
+    schema = _stored_schema(stream.schema)
+    # The first batch looks up a table without rows.
+    stream.sparkSession.createDataFrame([], schema).write.mode("append").partitionBy(ARRIVAL_DAY, BATCH).parquet(table)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        reader = batch.sparkSession.read.schema(schema)
+        store_batch(unseen_first_deliveries(batch, reader.parquet(table), batch_id, horizon), table, batch_id)
+        if then:
+            then(reader.parquet(table).where(F.col(BATCH) == batch_id).drop(ARRIVAL_DAY, BATCH), batch_id)
+
+    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    return triggered(writer, available_now).start()

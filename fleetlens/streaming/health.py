@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions.features import FLAG_RULES, RISK_WEIGHTS, flag, weighted_sum
-from fleetlens.streaming.dedupe import first_deliveries
+from fleetlens.streaming.dedupe import land_first_deliveries, store_batch
 from fleetlens.streaming.time import as_instant, as_wall_clock
 
 WINDOW = "1 hour"
@@ -64,21 +65,30 @@ ALERT_COLUMNS = [
 ]
 
 
-def alerts(stream: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """One alert per message of a registered vehicle with any threshold flag, judged on its first delivery.
-
-    The first delivery of each message is chosen before anything else (a resend
-    may differ from it), carrying only the columns the alert needs; the static
-    registry join and the flags follow, without further state.
-    """
-    needed = stream.select("msg_id", "vehicle_id", "event_time", "received_at", "speed", "engine_temp", "fuel_level")
-    firsts = first_deliveries(needed)
+def alerts(firsts: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The first deliveries of registered vehicles that set any threshold flag, with their flags."""
     joined = firsts.join(vehicles.select("vehicle_id", "model", "plant"), "vehicle_id")
     flagged = joined.withColumns({r.name: flag(r) for r in FLAG_RULES})
     any_flag = F.greatest(*[F.col(r.name) for r in FLAG_RULES]) == 1
     return flagged.where(any_flag).select(*ALERT_COLUMNS)
 
 
+def land_alerts(
+    stream: DataFrame, vehicles: DataFrame, table: str, messages: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Append an alert to ``table`` for each arriving message that needs one, never twice.
+
+    A message is judged on its first delivery, since a resend may differ from it. These
+    are kept in ``messages`` with only the columns that alerts need, calm ones included.
+    """
+    needed = stream.select("msg_id", "vehicle_id", "event_time", "received_at", "speed", "engine_temp", "fuel_level")
+
+    def store_alerts(firsts: DataFrame, batch_id: int) -> None:
+        store_batch(alerts(firsts, vehicles), table, batch_id)
+
+    return land_first_deliveries(needed, messages, checkpoint, then=store_alerts, available_now=available_now)
+
+
 # ---------------------------------------------------------------- the results as SQL (DuckDB dialect), for tests
 # What the jobs have emitted once the whole table has arrived in received_at order.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetlens.sources.tables import TELEMETRY_SCHEMA
 
@@ -19,6 +19,11 @@ def telemetry_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
+def triggered(writer: DataStreamWriter, available_now: bool) -> DataStreamWriter:
+    """``writer`` set to process what has arrived and stop, or to look for arrivals every minute."""
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+
+
 def start(df: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
     """Append ``df`` to a file sink with its progress checkpointed beside the output.
 
@@ -27,10 +32,16 @@ def start(df: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet", avail
     With ``available_now`` the query processes what has arrived and stops.
     """
     writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(sink)
-
-
-def land_telemetry(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Continuously land arriving telemetry files in a Parquet table, unchanged."""
-    return start(telemetry_stream(spark, source, max_files_per_trigger), table, checkpoint)
+    return triggered(writer, available_now).start(sink)
+
+
+def land_telemetry(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Land arriving telemetry files in a Parquet table, unchanged; runs on unless ``available_now``."""
+    return start(telemetry_stream(spark, source, max_files_per_trigger), table, checkpoint, available_now=available_now)

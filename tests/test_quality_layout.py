@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import layout, quality
 from fleetlens.operators.synthesis import inject_hot_key
-from fleetlens.sources.tables import read_telemetry
+from fleetlens.sources.tables import read_telemetry, read_vehicles
 from tests.conftest import canonical
 from tests.fixtures import frames
 
@@ -79,3 +79,15 @@ def test_held_releases_the_cache(spark, small_dir):
         kept.count()
         assert kept.is_cached
     assert not df.is_cached
+
+
+def test_orphan_readings_scan_telemetry_once_without_a_shuffle(spark, medium_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")  # below the size of telemetry
+    try:
+        found = quality.orphan_readings(read_telemetry(spark, medium_dir), read_vehicles(spark, medium_dir))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("telemetry.parquet") == 1
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
