@@ -14,6 +14,9 @@ value; no row is moved to a single partition and no cross join is planned.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -150,6 +153,21 @@ def daily_vehicle_health(telemetry: DataFrame, vehicles: DataFrame, scale: float
     )
 
 
+def within_days(days: Iterable[date]) -> Column:
+    """Whether ``event_time`` falls on one of ``days``, as time ranges that reach the scan."""
+    ranges: list[list[date]] = []
+    for day in sorted(days):
+        if ranges and day == ranges[-1][1]:
+            ranges[-1][1] = day + timedelta(days=1)
+        else:
+            ranges.append([day, day + timedelta(days=1)])
+    found = F.lit(False)
+    for start, end in ranges:
+        first, after = (F.lit(str(d)).cast("timestamp_ntz") for d in (start, end))
+        found = found | ((F.col("event_time") >= first) & (F.col("event_time") < after))
+    return found
+
+
 def refresh_daily_health(
     spark: SparkSession, telemetry: DataFrame, arrivals: DataFrame, vehicles: DataFrame, table_dir: str
 ) -> None:
@@ -159,10 +177,8 @@ def refresh_daily_health(
     that day (late rows included) and only those day partitions are replaced;
     other days stay as stored.
     """
-    touched = arrivals.select(F.to_date("event_time").alias("day")).distinct()
-    affected = telemetry.withColumn("_day", F.to_date("event_time")).join(
-        touched.withColumnRenamed("day", "_day"), "_day", "left_semi"
-    ).drop("_day")
+    touched = arrivals.select(F.to_date("event_time").alias("day")).where("day IS NOT NULL").distinct()
+    affected = telemetry.where(within_days(row["day"] for row in touched.collect()))
     write_daily_health(daily_vehicle_health(affected, vehicles), table_dir)
 
 
