@@ -3,7 +3,8 @@
 An assigned password, an access key id or a long hexadecimal string is reported wherever
 it stands. A user name, a random-looking string or a service address alone is not. The
 scan joins such weak parts by their places: identifiers and secrets are reported when both
-stand within one scope, and endpoints when they stand beside such a pair.
+stand within one scope, and endpoints when they stand beside such a pair. An access key id
+is an identifier too, so the secret key beside it is found.
 """
 
 from __future__ import annotations
@@ -19,14 +20,16 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 FEWEST_VALUE_CHARS = 12
 
-#: Weak parts by kind.
+#: Weak parts by kind. A prefix such as ``aws_`` may stand before an identifier's name.
 PARTS = {
-    "identifier": r"""\b(?i:user(?:name)?|login|account|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""",
+    "identifier": r"""(?<![\p{L}\p{N}])(?i:user(?:name)?|login|account|client_?id|(?<!secret_)access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""",
     "secret": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,64}[0-9])(?=[^a-z]{0,64}[a-z])(?=[^A-Z]{0,64}[A-Z])[A-Za-z0-9+/_=-]{20,}+",
     "endpoint": r"\b(?i:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3|ftp)://[^\x00-\x20\"'<>]+",
 }
 #: Kinds in the order that breaks ties.
 ORDER = ["assign", "access", "hex", "identifier", "secret", "endpoint"]
+#: Kinds that complete a secret.
+IDENTIFIERS = ["identifier", "access"]
 #: Characters between two parts that may belong together.
 SCOPE = 200
 
@@ -34,24 +37,25 @@ SCOPE = 200
 def link_parts(parts: DataFrame) -> DataFrame:
     """Weak parts that complementary ones stand near, of all in ``parts``.
 
-    ``parts`` has ``doc_id``, ``text_hash``, ``kind``, ``start`` and ``end``. Places fall into cells as
+    ``parts`` has ``doc_id``, ``text_hash``, ``kind``, ``start`` and ``end``. Access key ids in it
+    complete secrets and endpoints but are not returned, as they are plain by themselves. Places fall into cells as
     wide as the scope, so the join compares a part with those in its own cell and the two beside it.
     """
     cell = F.floor(F.col("start") / SCOPE)
     key = F.xxhash64("doc_id", "text_hash")
     parts = parts.withColumns({"place": key, "cell": cell})
 
-    def near(left: DataFrame, kind: str) -> DataFrame:
-        other = parts.where(F.col("kind") == kind).select(
+    def near(left: DataFrame, kinds: list[str]) -> DataFrame:
+        other = parts.where(F.col("kind").isin(kinds)).select(
             F.col("place").alias("o_place"), F.explode(F.array(cell - 1, cell, cell + 1)).alias("o_cell"),
             F.col("start").alias("o_start"), F.col("end").alias("o_end"),
         )
         close = (F.col("o_start") - F.col("end") <= SCOPE) & (F.col("start") - F.col("o_end") <= SCOPE)
         return left.join(other, (F.col("place") == F.col("o_place")) & (F.col("cell") == F.col("o_cell")) & close, "left_semi")
 
-    identifiers = near(parts.where(F.col("kind") == "identifier"), "secret")
-    secrets = near(parts.where(F.col("kind") == "secret"), "identifier")
-    endpoints = near(near(parts.where(F.col("kind") == "endpoint"), "identifier"), "secret")
+    identifiers = near(parts.where(F.col("kind") == "identifier"), ["secret"])
+    secrets = near(parts.where(F.col("kind") == "secret"), IDENTIFIERS)
+    endpoints = near(near(parts.where(F.col("kind") == "endpoint"), IDENTIFIERS), ["secret"])
     return identifiers.unionByName(secrets).unionByName(endpoints).select("doc_id", "text_hash", "kind", "start", "end")
 
 
@@ -74,7 +78,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     )
     weak = F.concat(*[as_kind(matches(text, pattern), kind, ORDER.index(kind)) for kind, pattern in PARTS.items()])
     scanned = stored(with_row_key(docs.select("doc_id", "text")).select("doc_id", "text_hash", base.alias("base"), weak.alias("weak")), "secret_parts")
-    parts = scanned.select("doc_id", "text_hash", F.inline("weak")).distinct()
+    access = F.filter("base", lambda s: s["kind"] == "access")
+    parts = scanned.select("doc_id", "text_hash", F.inline(F.concat("weak", access))).distinct()
     order = F.array_position(F.array(*map(F.lit, ORDER)), F.col("kind")).cast("int") - 1
     linked = link_parts(parts).groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("start", order.alias("order"), "end", "kind")).alias("linked")
