@@ -38,20 +38,24 @@ def link_parts(parts: DataFrame) -> DataFrame:
     """Weak parts that complementary ones stand near, of all in ``parts``.
 
     ``parts`` has ``doc_id``, ``text_hash``, ``kind``, ``start`` and ``end``. Access key ids in it
-    complete secrets and endpoints but are not returned, as they are plain by themselves. Places fall into cells as
-    wide as the scope, so the join compares a part with those in its own cell and the two beside it.
+    complete secrets and endpoints but are not returned, as they are plain by themselves. The text
+    is cut into cells as wide as the scope. One side of the join is listed under every cell that it
+    touches, the other under every cell within its scope, so a pair meets however long its parts are.
     """
-    cell = F.floor(F.col("start") / SCOPE)
-    key = F.xxhash64("doc_id", "text_hash")
-    parts = parts.withColumns({"place": key, "cell": cell})
+    parts = parts.withColumn("place", F.xxhash64("doc_id", "text_hash"))
+
+    def cells(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(F.floor(first / SCOPE), F.floor(last / SCOPE)))
 
     def near(left: DataFrame, kinds: list[str]) -> DataFrame:
         other = parts.where(F.col("kind").isin(kinds)).select(
-            F.col("place").alias("o_place"), F.explode(F.array(cell - 1, cell, cell + 1)).alias("o_cell"),
+            F.col("place").alias("o_place"), cells(F.col("start") - SCOPE, F.col("end") + SCOPE).alias("o_cell"),
             F.col("start").alias("o_start"), F.col("end").alias("o_end"),
         )
         close = (F.col("o_start") - F.col("end") <= SCOPE) & (F.col("start") - F.col("o_end") <= SCOPE)
-        return left.join(other, (F.col("place") == F.col("o_place")) & (F.col("cell") == F.col("o_cell")) & close, "left_semi")
+        listed_left = left.withColumn("cell", cells(F.col("start"), F.col("end")))
+        met = listed_left.join(other, (F.col("place") == F.col("o_place")) & (F.col("cell") == F.col("o_cell")) & close, "left_semi")
+        return met.drop("cell").distinct()
 
     identifiers = near(parts.where(F.col("kind") == "identifier"), ["secret"])
     secrets = near(parts.where(F.col("kind") == "secret"), IDENTIFIERS)
