@@ -2,7 +2,7 @@
 
 E-mail and network addresses, payment cards and international phone numbers are told by
 their form. Names, birth dates and national numbers are not: candidates for these get votes
-from three labelers, on their form, on names near them and on the words before them. How
+from three labelers, on their form, on names near them and on the words around them. How
 far each labeler can be trusted is estimated by expectation-maximisation from how they agree
 over the whole corpus. The resulting probabilities train the classifier that decides.
 """
@@ -23,20 +23,36 @@ CARD = r"[0-9]++(?:[\x20-][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BASE = ["email", "ip", "card", "phone"]
 
-#: Candidates that need votes.
-WEAK = {
-    "name": r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?|Name:)\.?\x20\p{Lu}\p{Ll}{1,20}(?:\x20\p{Lu}\p{Ll}{1,20})?",
-    "birth_date": r"(?<![0-9.-])(?:[0-3]?[0-9][./-][01]?[0-9][./-](?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9])(?![0-9.-])",
-    "national_number": r"(?<![0-9A-Za-z-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}(?:\x20?[0-9]{4}){3,7}+)(?![0-9A-Za-z-])",
-}
-#: Forms that hardly anything else has.
-STRICT_FORM = r"^(?:(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\b|[0-9]{3}-[0-9]{2}-[0-9]{4}$|[A-Z]{2}[0-9]{2})"
 #: Common given names in the languages of the corpus.
 GIVEN_NAMES = (
     "Anna|Antonio|Carlos|Carmen|Charles|Claire|David|Elena|Emma|Eva|Hans|Jan|Jean|John|José|Juan|Julia|Karl|Laura|"
     "Louis|Lucas|Luis|Maria|María|Marie|Martin|Mary|Michael|Paul|Peter|Pierre|Robert|Sophie|Thomas|William"
 )
+#: Words that a person's name follows.
+NAME_WORDS = "patient|employee|contact|name|née|né|geborene?|nom|nombre"
+#: Countries by the letters and digits that their account numbers (IBAN) have after country and check digits.
+ACCOUNT_COUNTRIES = {
+    11: "NO", 12: "BE", 14: "DK|FI|FO|GL|NL|FK|SD", 15: "MK|SI", 16: "AT|BA|EE|KZ|LT|LU|XK|MN", 17: "CH|HR|LI|LV",
+    18: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 19: "AE|GI|IL|IQ|TL|OM|SO", 20: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 21: "PT|ST|LY",
+    22: "IS|TR", 23: "BI|DJ|FR|GR|IT|MC|MR|SM", 24: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV|NI", 25: "BR|EG|PS|QA|UA", 26: "JO|KW|MU",
+    27: "MT|SC", 28: "LC", 29: "RU",
+}
+ACCOUNT = "|".join(rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{rest}}}(?![0-9A-Za-z-])" for rest, countries in ACCOUNT_COUNTRIES.items())
+
+#: Candidates that need votes. Names are proposed by their form, by a given name or by the words before them.
+WEAK = {
+    "name": r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?|Name:)\.?\x20\p{Lu}\p{Ll}{1,20}(?:\x20\p{Lu}\p{Ll}{1,20})?"
+    rf"|(?<!\p{{L}})(?:{GIVEN_NAMES})(?:[\x20-]\p{{Lu}}\p{{Ll}}{{1,20}}){{1,3}}(?!\p{{L}})"
+    rf"|(?<=(?<!\p{{L}})(?i:{NAME_WORDS}):?\x20)\p{{Lu}}\p{{Ll}}{{1,20}}(?:[\x20-]\p{{Lu}}\p{{Ll}}{{1,20}}){{1,3}}(?!\p{{L}})",
+    "birth_date": r"(?<![0-9.-])(?:[0-3]?[0-9][./-][01]?[0-9][./-](?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9])(?![0-9.-])",
+    "national_number": rf"(?<![0-9A-Za-z-])(?:{ACCOUNT})|"
+    r"(?<![0-9A-Za-z-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}(?:\x20?[0-9]{4}){3,7}+)(?![0-9A-Za-z-])",
+}
+#: Forms that hardly anything else has.
+STRICT_FORM = r"^(?:(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\b|[0-9]{3}-[0-9]{2}-[0-9]{4}$|[A-Z]{2}[0-9]{2})"
 PERSONAL_WORDS = r"(?i)\b(?:name|born|birth|dob|ssn|social security|passport|iban|patient|employee|geboren|name|né|née|nacid[oa]|contact)\b"
+#: What follows a person's name.
+BIRTH_WORDS = r"^,?\x20\(?(?i:born|geboren|née?|nacid[oa])\b"
 OTHER_WORDS = r"(?i)\b(?:version|release|invoice|order|isbn|page|chapter|updated|published|copyright|street|model)\b"
 #: Characters before a candidate that the context labeler reads.
 CONTEXT = 40
@@ -68,11 +84,12 @@ def _candidates(text: Column) -> Column:
     def voted(kind: str, order: int, pattern: str) -> Column:
         def votes(m: Column) -> Column:
             before = F.substring(text, F.greatest(m["start"] - CONTEXT, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT)))
+            after = F.substring(text, m["end"] + 1, F.lit(CONTEXT)) if kind == "name" else F.lit("")
             return F.struct(
                 m["start"].alias("start"), F.lit(order).alias("order"), m["end"].alias("end"), F.lit(kind).alias("kind"),
                 F.when(m["value"].rlike(STRICT_FORM), 1).otherwise(0).alias("form"),
                 F.when(F.concat_ws(" ", before, m["value"]).rlike(rf"\b(?:{GIVEN_NAMES})\b"), 1).otherwise(0).alias("gazetteer"),
-                F.when(before.rlike(PERSONAL_WORDS), 1).when(before.rlike(OTHER_WORDS), -1).otherwise(0).alias("context"),
+                F.when(before.rlike(PERSONAL_WORDS) | after.rlike(BIRTH_WORDS), 1).when(before.rlike(OTHER_WORDS), -1).otherwise(0).alias("context"),
             )
 
         return F.transform(matches(text, pattern), votes)
