@@ -6,9 +6,9 @@ hardly ever meet. Documents with the same set become one; sets with the same pre
 Groups that share a prefix shingle are filtered by size and by the places of that shingle, then their
 members are compared exactly.
 
-In every bucket of a shingle, all members are first compared with the one that has most copies. Sets that this
-leaves in different components are then compared with each other inside the join of their
-bucket, which gives out only true links. So a large group of near copies costs
+In every bucket of a prefix shingle, the set with most copies leads, and all others are first compared with it. Sets that
+this leaves in different components are then compared with each other inside the join of those with
+the same leader, which gives out only true links. So a large group of near copies costs
 one comparison for each, not one for each pair.
 """
 
@@ -144,18 +144,19 @@ def similar_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     found = prefixes(sets).withColumns({"key": F.xxhash64("n", "skipped", "prefix"), "key2": F.xxhash64("prefix", "skipped", "n")})
     found = stored(found, "prefixes")
     group = F.max(F.struct("copies", "set_id", "n", "skipped", "prefix")).alias("first")
-    groups = found.groupBy("key", "key2").agg(F.count("*").alias("members"), group)
-    groups = groups.select("key", "key2", "members", "first.copies", F.col("first.set_id").alias("group"), "first.n", "first.skipped", "first.prefix")
+    groups = found.groupBy("key", "key2").agg(group)
+    groups = groups.select("key", "key2", "first.copies", F.col("first.set_id").alias("group"), "first.n", "first.skipped", "first.prefix")
     members = stored(found.select("set_id", "key", "key2").join(groups.select("key", "key2", "group"), ["key", "key2"]).select("set_id", "group"), "group_members")
 
-    # Every group beside the one with most copies in its bucket; both must have room for enough shared shingles.
-    index = groups.select("group", "members", "copies", "n", "skipped", F.posexplode("prefix").alias("place", "shingle"))
+    # Every group meets the one with most copies in each of its buckets; the groups that meet the same one are a cluster.
+    index = groups.select("group", "copies", "n", "skipped", F.posexplode("prefix").alias("place", "shingle"))
     index = stored(index.withColumn("rest", F.col("n") - F.col("skipped") - F.col("place")).drop("skipped", "place"), "prefix_index")
     leaders = index.groupBy("shingle").agg(F.max(F.struct("copies", "group", "n", "rest")).alias("leader"))
-    led = index.join(leaders, "shingle").where((F.col("members") > 1) | (F.col("group") != F.col("leader.group")))
-    led = led.where(_enough(F.least("rest", "leader.rest"), F.col("n"), F.col("leader.n")))
-    pairs = led.select("group", F.col("leader.group").alias("b")).distinct().join(members, "group").select(F.col("set_id").alias("a"), "b").where("a != b")
-    pairs = stored(pairs, "leader_pairs")
+    # Both must have room for enough shared shingles behind one of their places.
+    room = _enough(F.least("rest", "leader.rest"), F.col("n"), F.col("leader.n"))
+    met = index.join(leaders, "shingle").groupBy("group", "n", F.col("leader.group").alias("leader")).agg(F.max(room).alias("room"))
+    clusters = stored(met.join(members, "group").select("set_id", "n", "leader", "room"), "clusters")
+    pairs = clusters.where("room and set_id != leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
     wanted = sets.join(members, "set_id", "left_semi").select("set_id", F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"))
     same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash"))
     texts = with_row_key(docs.select("doc_id", F.col("text").cast("string"))).join(wanted, same).dropDuplicates(["set_id"])
@@ -164,19 +165,21 @@ def similar_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     links = first.where(100 * F.col("shared") >= SIMILAR_PERCENT * F.col("joined")).select("a", "b")
     linked = stored(components(links), "set_components")
 
-    # Buckets whose sets are still in several components: compare across these, but not within the largest one.
-    placed = index.select("shingle", "group", "n", "rest").join(members, "group").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "set_id"))
-    parts = placed.groupBy("shingle", "component").count()
-    mixed = parts.groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = placed.join(mixed.select("shingle", "main"), "shingle")
+    # Clusters whose sets are still in several components: compare across these, but not within the largest one.
+    placed = clusters.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    parts = placed.groupBy("leader", "component").count()
+    mixed = parts.groupBy("leader").agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("parts"))
+    known = first.select(F.col("a").alias("set_id"), F.col("b").alias("leader"), "shared")
+    mixed = placed.join(mixed.where("parts > 1").select("leader", "main"), "leader").join(known, ["set_id", "leader"], "left")
     arrays = shingle_arrays(texts.join(mixed.select("set_id").distinct(), "set_id", "left_semi"))
-    mixed = stored(mixed.join(arrays, "set_id"), "mixed_buckets")
+    mixed = stored(mixed.join(arrays, "set_id"), "mixed_clusters")
     x, y = mixed.where("component != main").alias("x"), mixed.alias("y")
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id"))
     n, m = F.col("x.n"), F.col("y.n")
-    similar = _enough(F.least("x.rest", "y.rest"), n, m) & _enough(F.size(F.array_intersect("x.shingles", "y.shingles")), n, m)
-    across = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+    # What two sets share lies within their leader's set or outside it, which bounds it before any comparison.
+    bound = F.least("x.shared", "y.shared") + F.least(n - F.col("x.shared"), m - F.col("y.shared"))
+    similar = _enough(F.coalesce(bound, F.least(n, m)), n, m) & _enough(F.size(F.array_intersect("x.shingles", "y.shingles")), n, m)
+    across = (F.col("x.leader") == F.col("y.leader")) & (F.col("x.component") != F.col("y.component"))
     more = x.join(y, across & once & similar).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
     more = stored(more.distinct(), "more_links")
     if more.isEmpty():
