@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from fleetlens.operators import joins, layout
 from fleetlens.operators.checks import same_rows
 from fleetlens.operators.synthesis import inject_hot_key, keyed_sample
+from fleetlens.session import fresh_folder
+from fleetlens.sources import storage
 from fleetlens.sources.tables import read_telemetry, read_vehicles
 
 # Share of readings pushed onto the hot vehicle, and the share kept by sampling, in the skew tests.
@@ -45,12 +47,13 @@ def salted_enrich_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepartitioned_enrich_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings hash-partitioned into five by vehicle, joined plainly and with the registry broadcast.
 
-    Both forms run; a mismatch raises. The broadcast form is returned.
+    Both forms run once; a mismatch raises. The stored rows of the broadcast form are returned.
     """
     telemetry, vehicles = _inputs(spark, data_dir)
     laid_out = joins.prepartitioned(telemetry, LAYOUT_PARTITIONS)
     plain = joins.enrich(laid_out, vehicles, strategy="auto")
     broadcast = joins.enrich(laid_out, vehicles, strategy="broadcast")
+    broadcast = storage.stage_parquet(spark, broadcast, fresh_folder(spark, "prepartitioned_join"))
     if not same_rows(plain, broadcast):
         raise RuntimeError("plain and broadcast joins of the partitioned readings disagree")
     return broadcast

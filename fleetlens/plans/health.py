@@ -145,12 +145,9 @@ def daily_vehicle_health(telemetry: DataFrame, vehicles: DataFrame, scale: float
     measures = per_vehicle_measures(dated, ["day", "vehicle_id"])
     joined = measures.join(vehicles.select("vehicle_id", "model", "plant"), "vehicle_id")
     health = weighted_risk(_health_columns(joined, ["day", "vehicle_id"]))
-    day_max = health.groupBy("day").agg(F.max("raw_risk").alias("_day_max"))
-    return (
-        health.join(day_max, "day")
-        .withColumn("risk_score", (F.try_divide(F.col("raw_risk"), F.col("_day_max")) * F.lit(scale)).cast("double"))
-        .drop("_day_max")
-    )
+    # A day has one row for each vehicle here, so its maximum needs no second pass over telemetry.
+    day_max = F.max("raw_risk").over(Window.partitionBy("day"))
+    return health.withColumn("risk_score", (F.try_divide(F.col("raw_risk"), day_max) * F.lit(scale)).cast("double"))
 
 
 def within_days(days: Iterable[date]) -> Column:
@@ -183,18 +180,8 @@ def refresh_daily_health(
 
 
 def write_daily_health(daily: DataFrame, table_dir: str) -> None:
-    """Store day partitions, replacing only the days present in ``daily``.
-
-    Rows are rebalanced by day first, so each day is written by few tasks (few
-    files per day) while adaptive execution still splits an oversized day.
-    """
-    (
-        daily.hint("rebalance", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(table_dir)
-    )
+    """Store day partitions, replacing only the days present in ``daily``."""
+    storage.replace_days(daily, table_dir)
 
 
 DAILY_COLUMNS = ["day", "vehicle_id", *HEALTH_COLUMNS[1:], "raw_risk", "risk_score"]
@@ -255,12 +242,15 @@ def plant_model_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.stage_parquet(spark, scored, fresh_folder(spark, "plant_model_score"))
 
 
-def daily_vehicle_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the day-partitioned table from all telemetry and return it read back."""
+def daily_vehicle_health_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The day-partitioned health table, refreshed with the telemetry of ``data_dir`` and read back.
+
+    In ``table_dir`` (a new folder by default) a run replaces the days that its telemetry has and leaves others as they are.
+    """
     telemetry, vehicles = _inputs(spark, data_dir)
-    folder = fresh_folder(spark, "daily_vehicle_health")
-    write_daily_health(daily_vehicle_health(telemetry, vehicles), folder)
-    return spark.read.parquet(folder).select(*DAILY_COLUMNS)
+    table_dir = table_dir or fresh_folder(spark, "daily_vehicle_health")
+    write_daily_health(daily_vehicle_health(telemetry, vehicles), table_dir)
+    return spark.read.parquet(table_dir).select(*DAILY_COLUMNS)
 
 
 # ---------------------------------------------------------------- the results as SQL (DuckDB dialect), for tests

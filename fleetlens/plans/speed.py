@@ -251,6 +251,7 @@ def city_type_temperature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     telemetry, vehicles = _inputs(spark, data_dir)
     merged = city_type_temperature(telemetry, vehicles, "merge")
     broadcast = city_type_temperature(telemetry, vehicles, "broadcast")
+    broadcast = storage.stage_parquet(spark, broadcast, fresh_folder(spark, "city_type_temperature"))
     if not same_rows(merged, broadcast):
         raise RuntimeError("sort-merge and broadcast joins gave different rows")
     return broadcast

@@ -39,7 +39,7 @@ def csv_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_directory_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A folder of headed CSV parts (one per task) read with reader options and the declared schema."""
     folder = fresh_folder(spark, "csv_directory_scan")
-    storage.write_csv(_t(spark, data_dir).repartition(4), folder)
+    storage.write_csv(_t(spark, data_dir), folder)
     return storage.read_csv(spark, folder, TELEMETRY_SCHEMA)
 
 
@@ -129,6 +129,7 @@ def multi_key_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered reading with its vehicle's risk score for that event day: a join on (day, vehicle_id)."""
     telemetry, vehicles = _t(spark, data_dir), read_vehicles(spark, data_dir)
     daily = daily_vehicle_health(telemetry, vehicles).select("day", "vehicle_id", "raw_risk", "risk_score")
+    daily = storage.stage_parquet(spark, daily, fresh_folder(spark, "daily_risk"))
     dated = telemetry.select("msg_id", "vehicle_id", "event_time", "speed", F.to_date("event_time").alias("day"))
     return dated.join(daily, ["day", "vehicle_id"]).select("msg_id", "vehicle_id", "event_time", "day", "speed", "raw_risk", "risk_score")
 

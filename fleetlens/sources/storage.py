@@ -9,6 +9,7 @@ nulls, embedded quotes and line breaks.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +84,21 @@ def stage_parquet(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def replace_days(df: DataFrame, path: str, partition_by: Sequence[str] = ("day",)) -> None:
+    """Store ``df`` in folders by day, replacing only those that it has rows for.
+
+    Rows are rebalanced by day first, so each day is written by few tasks (few
+    files per day) while adaptive execution still splits an oversized day.
+    """
+    (
+        df.hint("rebalance", partition_by[0])
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
 def write_delta(df: DataFrame, path: str) -> None:
     """Overwrite a Delta table; a clear error when the Delta connector is missing."""
     try:

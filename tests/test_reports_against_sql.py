@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetlens.plans import copies, enrichment, health, quality, speed, synthetic, table_ops
+from fleetlens.plans import copies, engines, enrichment, health, history, quality, speed, synthetic, table_ops, usage
 from fleetlens.sources import feed
 from tests.conftest import assert_same, duck_for
 
@@ -17,6 +17,13 @@ CASES = [
     (health.intervention_ranking_job, health.INTERVENTION_RANKING_SQL),
     (health.daily_vehicle_health_job, health.DAILY_VEHICLE_HEALTH_SQL),
     (speed.reading_features_job, speed.READING_FEATURES_SQL),
+    (history.unified_readings_job, history.UNIFIED_READINGS_SQL),
+    (history.gateway_device_check_job, history.GATEWAY_DEVICE_CHECK_SQL),
+    (usage.vehicle_trips_job, usage.VEHICLE_TRIPS_SQL),
+    (usage.distance_by_day_job, usage.DISTANCE_BY_DAY_SQL),
+    (usage.sensor_error_profile_job, usage.SENSOR_ERROR_PROFILE_SQL),
+    (engines.hot_running_vehicles_job, engines.HOT_RUNNING_VEHICLES_SQL),
+    (engines.fault_codes_by_model_job, engines.FAULT_CODES_BY_MODEL_SQL),
     (quality.validate_telemetry_job, quality.VALIDATE_TELEMETRY_SQL),
     (quality.dedupe_telemetry_job, quality.DEDUPE_TELEMETRY_SQL),
     (quality.clean_vehicle_registry_job, quality.CLEAN_VEHICLE_REGISTRY_SQL),
