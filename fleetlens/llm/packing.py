@@ -14,6 +14,7 @@ import re
 import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from zlib import crc32
 
 import pandas as pd
 import pyarrow as pa
@@ -29,8 +30,9 @@ END_OF_DOCUMENT = 1
 GROUP_ITEMS = 20_000
 #: A sequence with no more free places than this share of its capacity is final.
 NEARLY_FULL = 0.005
-#: Words whose ids a Python worker remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 300_000
+#: Letters of the words whose ids a Python worker remembers before it starts afresh, with ten more for each word: about
+#: 1,500,000 common words. Bounds its memory to about 300 MB.
+REMEMBERED_LETTERS = 30_000_000
 #: A word of letters that lower-case one by one, with an optional closing mark.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
@@ -54,6 +56,7 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.words: dict[str, bytes] = {}
         self.plain: dict[str, bytes] = {}
+        self.remembered = 0
 
     def encode(self, text: str) -> bytes:
         # str.split() also splits at these four, which are no white space to the vocabulary.
@@ -62,15 +65,17 @@ class WordEncoder:
         try:
             return b"".join(map(self.words.__getitem__, words))
         except KeyError:
-            if len(self.words) > REMEMBERED_WORDS:
+            if self.remembered > REMEMBERED_LETTERS:
                 self.words.clear()
                 self.plain.clear()
+                self.remembered = 0
             self.learn(set(words).difference(self.words))
             return b"".join(map(self.words.__getitem__, words))
 
     def learn(self, words: set[str]) -> None:
         """Encode new words: plain ones by their lower-case letters and closing mark, others whole."""
         others = []
+        self.remembered += sum(map(len, words)) + 10 * len(words)
         for word in words:
             if m := PLAIN_WORD.fullmatch(word):
                 self.words[word] = self.letters(m[1].lower()) + (self.letters(m[2]) if m[2] else b"")
@@ -102,17 +107,18 @@ def _encoder(tokenizer_file: str) -> WordEncoder:
     return _encoders[tokenizer_file]
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, keep_ids: bool = True) -> DataFrame:
     """Documents as token ids, cut into pieces of at most ``capacity`` tokens.
 
-    Columns: ``doc_id``, ``piece`` (from 0), ``start`` (tokens before it), ``length``
-    and ``ids`` (little-endian unsigned 32-bit). Every document ends with
+    Columns: ``doc_id``, ``piece`` (from 0), ``start`` (tokens before it), ``length``, ``ids_crc32`` (checksum of
+    the ids) and, with ``keep_ids``, the ``ids`` themselves (little-endian unsigned 32-bit). Every document ends with
     ``END_OF_DOCUMENT``, so a null or empty text gives one piece of one token.
     Repeated rows are separate documents; an empty table gives no pieces.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     end, step = struct.pack("<I", END_OF_DOCUMENT), 4 * capacity
-    schema = f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary"
+    schema = f"doc_id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * keep_ids
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_file)
@@ -132,9 +138,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
                         pa.array(pieces, pa.int32()),
                         pa.array([piece * capacity for piece in pieces], pa.int64()),
                         pa.array([len(x) // 4 for x in ids], pa.int64()),
-                        pa.array(ids, pa.binary()),
+                        pa.array(map(crc32, ids), pa.int64()),
+                        *([pa.array(ids, pa.binary())] if keep_ids else []),
                     ],
-                    ["doc_id", "piece", "start", "length", "ids"],
+                    names,
                 )
 
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(cut, schema)
@@ -221,7 +228,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
     Columns: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` (checksum of the
     piece's ids), with ``keep_ids`` also ``ids``, then ``sequence_id`` and ``offset``.
     """
-    pieces = token_pieces(docs, tokenizer_file, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = token_pieces(docs, tokenizer_file, capacity, keep_ids)
     kept = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
     pieces = stored(pieces.select(F.monotonically_increasing_id().alias("item"), *kept), "token_pieces")
     return pieces.join(pack(pieces, capacity), "item").select(*kept, "sequence_id", "offset")
@@ -240,10 +247,10 @@ def tokenizer_path(tokenizer_dir: str | None = None) -> str:
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place of every piece of ``docs`` in sequences of ``CAPACITY`` tokens, with checksums instead of ids."""
-    return pack_documents(docs, tokenizer_path(), keep_ids=False)
+    """The token ids of every piece of ``docs`` with its place in sequences of ``CAPACITY`` tokens."""
+    return pack_documents(docs, tokenizer_path())
 
 
 def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole corpus packed into training sequences."""
-    return packed_sequences(spark, read_documents(spark, data_dir), data_dir)
+    """Where each piece of the whole corpus lies in packed training sequences, with checksums instead of ids."""
+    return pack_documents(read_documents(spark, data_dir), tokenizer_path(), keep_ids=False)
