@@ -23,7 +23,7 @@ FEWEST_VALUE_CHARS = 12
 #: Weak parts by kind. A prefix such as ``aws_`` may stand before an identifier's name.
 PARTS = {
     "identifier": r"""(?<![\p{L}\p{N}])(?i:user(?:name)?|login|account|client_?id|(?<!secret_)access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""",
-    "secret": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,64}[0-9])(?=[^a-z]{0,64}[a-z])(?=[^A-Z]{0,64}[A-Z])[A-Za-z0-9+/_=-]{20,}+",
+    "secret": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[A-Z0-9+/_=-]*+[a-z])(?=[a-z0-9+/_=-]*+[A-Z])[A-Za-z0-9+/_=-]{20,}+",
     "endpoint": r"\b(?i:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3|ftp)://[^\x00-\x20\"'<>]+",
 }
 #: Kinds in the order that breaks ties.
