@@ -2,8 +2,9 @@
 
 What is usual depends on the language and on where a text comes from. For each such
 group the minimum covariance determinant gives the centre and the spread of the densest
-three quarters of its documents, which junk can't shift. A document is rejected when its
-Mahalanobis distance from that centre is beyond what chance explains.
+three quarters of its documents, which junk can't shift. A source with few documents says
+little, so its estimates are drawn towards those of its language, the less the more documents
+it has. A document is rejected when its Mahalanobis distance is beyond what chance explains.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ CONSISTENCY = CORE / (1 - math.exp(-5.385 / 2) * (1 + 5.385 / 2 + (5.385 / 2) **
 STEPS = 4
 #: Squared distance exceeded by one in a million normally distributed rows with 4 features.
 CUTOFF = 33.4
-#: Sources with fewer documents are compared together with the other small ones of their language.
-SMALL_GROUP = 100
+#: Documents that the estimates of a whole language count for beside those of a source.
+LANGUAGE_WEIGHT = 100
 
 
 def _repeated_words(words: Column) -> Column:
@@ -122,7 +123,7 @@ def _with_factor(spread: DataFrame) -> DataFrame:
             for k in range(j):
                 value = value - F.col(f"factor_{i}{k}") * F.col(f"factor_{j}{k}")
             spread = spread.withColumn(f"factor_{i}{j}", F.sqrt(value) if i == j else value / F.col(f"factor_{j}{j}"))
-    return spread.select("lang_group", "source_group", *[c for c in spread.columns if c.startswith(("centre_", "factor_"))])
+    return spread.select("lang_group", "source_group", *[c for c in spread.columns if c.startswith(("centre_", "factor_", "cov_", "core_size"))])
 
 
 def estimate_groups(rows: DataFrame) -> DataFrame:
@@ -144,12 +145,13 @@ def estimate_groups(rows: DataFrame) -> DataFrame:
         # Sums around the last centre stay accurate when the spread is small.
         y = [F.col(f) - F.col(f"centre_{i}") for i, f in enumerate(FEATURES)]
         sums = near.groupBy(keys).agg(
+            F.count(F.lit(1)).alias("core_size"),
             *[F.first(f"centre_{i}").alias(f"last_{i}") for i in range(len(y))],
             *[F.avg(v).alias(f"mean_{i}") for i, v in enumerate(y)],
             *[F.avg(y[i] * y[j]).alias(f"square_{i}{j}") for i, j in pairs],
         )
         moved = sums.select(
-            *keys,
+            *keys, "core_size",
             *[(F.col(f"last_{i}") + F.col(f"mean_{i}")).alias(f"centre_{i}") for i in range(len(y))],
             *[(F.col(f"square_{i}{j}") - F.col(f"mean_{i}") * F.col(f"mean_{j}")).alias(f"cov_{i}{j}") for i, j in pairs],
         )
@@ -157,6 +159,19 @@ def estimate_groups(rows: DataFrame) -> DataFrame:
     return groups
 
 
+def draw_to_language(groups: DataFrame) -> DataFrame:
+    """Estimates of every source, mixed with those of its language (the group without a source) by size."""
+    names = [c for c in groups.columns if c.startswith(("centre_", "cov_"))]
+    language = groups.where(F.col("source_group") == "").select("lang_group", *[F.col(c).alias(f"all_{c}") for c in names])
+    own = F.col("core_size") / (F.col("core_size") + LANGUAGE_WEIGHT)
+
+    def mixed(name: str) -> Column:
+        return own * F.col(name) + (1 - own) * F.col(f"all_{name}")
+
+    sources = groups.where(F.col("source_group") != "").join(language, "lang_group")
+    return _with_factor(sources.select("lang_group", "source_group", *[mixed(c).alias(c) for c in names]))
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """Statistics of every document with its squared ``distance`` and ``kept``.
 
@@ -165,15 +180,11 @@ def judge(docs: DataFrame) -> DataFrame:
     gives none; further columns are ignored.
     """
     stats = stored(text_statistics(docs), "quality_statistics")
-    named = stats.withColumns({"lang_group": F.coalesce("lang", F.lit("")), "source_group": F.coalesce("source", F.lit(""))})
-    sizes = named.where(~F.col("base_failed")).groupBy("lang_group", "source_group").count()
-    small = stored(sizes.where(F.col("count") < SMALL_GROUP).select("lang_group", "source_group", F.lit(True).alias("small")), "quality_small_groups")
-    grouped = named.join(small, ["lang_group", "source_group"], "left").withColumn(
-        "source_group", F.when(F.col("small"), F.lit(None).cast("string")).otherwise(F.concat(F.lit("="), "source_group"))
-    ).withColumn("source_group", F.coalesce("source_group", F.lit("")))
-    rows = _features(grouped.where(~F.col("base_failed")))
-    groups = estimate_groups(rows)
-    placed = _features(grouped).join(groups, ["lang_group", "source_group"], "left")
+    named = stats.withColumns({"lang_group": F.coalesce("lang", F.lit("")), "source_group": F.concat(F.lit("="), F.coalesce("source", F.lit("")))})
+    rows = _features(named.where(~F.col("base_failed")))
+    levels = rows.withColumn("source_group", F.explode(F.array(F.lit(""), "source_group")))
+    groups = stored(draw_to_language(estimate_groups(levels)), "quality_sources")
+    placed = _features(named).join(groups, ["lang_group", "source_group"], "left")
     distance = F.when(~F.col("base_failed"), _distance())
     return placed.withColumn("distance", distance).select(
         *stats.columns, "distance", F.coalesce(F.col("distance") <= CUTOFF, F.lit(False)).alias("kept")
