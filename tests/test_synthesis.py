@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.functions.draws import keyed_uniform
+from fleetlens.functions.draws import bulk_uniform, keyed_uniform
 from fleetlens.operators import synthesis
 from fleetlens.operators.replicate import replicate, replicate_tagged
 from fleetlens.sources.tables import read_telemetry, read_vehicles
@@ -99,3 +99,17 @@ def test_expansion_is_spread_over_partitions(spark, small_dir):
     spread = synthesis.spread_for_expansion(vehicles, factor=2593 * 32, rows_per_partition=100_000)
     assert spread.rdd.getNumPartitions() == -(-vehicles.count() * 2593 * 32 // 100_000)
     assert sorted(r["vehicle_id"] for r in spread.collect()) == sorted(r["vehicle_id"] for r in vehicles.collect())
+
+
+def test_bulk_draws_equal_single_ones(spark):
+    # Texts made up for the test: no text, null, letters of several bytes, and lengths around the edge of a hash block.
+    texts = ["", None, "VH000000007", "caf\u00e9", *["x" * n for n in (44, 45, 46, 47, 48, 110, 111, 300)]]
+    df = spark.createDataFrame([(t, 7) for t in texts], "name string, n int")
+    both = df.select(keyed_uniform("speed", "name", "n").alias("a"), bulk_uniform("speed", "name", "n").alias("b")).collect()
+    assert [r["a"] for r in both] == [r["b"] for r in both]
+
+
+def test_grid_measures_are_drawn_in_bulk(spark, small_dir):
+    grid = synthesis.time_grid(read_vehicles(spark, small_dir))
+    plan = synthesis.correlated_engine_temp(synthesis.uniform_measures(grid))._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "md5(" not in plan
