@@ -1,11 +1,16 @@
 """Keyed draws and generated tables: repeatable, partition-independent, right sizes."""
 
+import os
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.functions.draws import bulk_uniform, keyed_uniform
 from fleetlens.operators import synthesis
 from fleetlens.operators.replicate import replicate, replicate_tagged
+from fleetlens.plans.synthetic import MONTH_CSV_OPTIONS, MONTH_READINGS_SCHEMA
+from fleetlens.sources import storage
 from fleetlens.sources.tables import read_telemetry, read_vehicles
 from tests.conftest import canonical
 
@@ -113,3 +118,13 @@ def test_grid_measures_are_drawn_in_bulk(spark, small_dir):
     grid = synthesis.time_grid(read_vehicles(spark, small_dir))
     plan = synthesis.correlated_engine_temp(synthesis.uniform_measures(grid))._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" in plan and "md5(" not in plan
+
+
+def test_month_csv_takes_a_third_of_its_text(spark, small_dir):
+    vehicles = read_vehicles(spark, small_dir).limit(3)
+    folder = tempfile.mkdtemp(prefix="fleetlens-month-")
+    storage.write_csv(synthesis.month_readings(vehicles), folder, MONTH_CSV_OPTIONS)
+    back = storage.read_csv(spark, folder, MONTH_READINGS_SCHEMA, MONTH_CSV_OPTIONS, multi_line=False)
+    assert back.count() == 3 * 8640
+    text_bytes = 3 * 8640 * len("2025-06-01 00:05:00,VH000000007,57,97,63,13.45123,77.91234\n")
+    assert sum(os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder)) < text_bytes / 3
