@@ -34,6 +34,14 @@ def test_csv_round_trip_keeps_every_value(spark):
     assert canonical(back.collect()) == canonical(df.collect())
 
 
+def test_csv_files_stay_small_however_many_rows_a_task_writes(spark):
+    folder = tempfile.mkdtemp(prefix="fleetlens-csv-")
+    df = spark.range(0, storage.CSV_ROWS_PER_FILE * 2 + 1, 1, 1)
+    storage.write_csv(df, folder)
+    assert len([f for f in os.listdir(folder) if f.startswith("part-")]) == 3
+    assert storage.read_csv(spark, folder, df.schema).distinct().count() == df.count()
+
+
 def test_parquet_overwrite_leaves_one_copy(spark, small_dir):
     telemetry = read_telemetry(spark, small_dir)
     folder = tempfile.mkdtemp(prefix="fleetlens-pq-")
