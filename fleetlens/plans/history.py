@@ -63,7 +63,6 @@ def gateway_device_check(gateway: DataFrame, telemetry: DataFrame) -> DataFrame:
     """
     taken = F.struct(F.col("event_time").alias("device_time"), "msg_id", *MEASURES)
     devices = first_deliveries(telemetry.select("msg_id", "received_at", "vehicle_id", "event_time", *MEASURES))
-    devices = devices.join(gateway.select("vehicle_id").distinct(), "vehicle_id", "left_semi")
     devices = devices.select("vehicle_id", "event_time", F.to_date("event_time").alias("day"), taken.alias("device"))
 
     lines = gateway.select(

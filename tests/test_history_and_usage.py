@@ -108,3 +108,14 @@ def test_fault_codes_are_told_from_dumps(spark):
     assert sorted((r.plant, r.model, r.code, r.messages, r.vehicles, r.vehicle_share) for r in found) == [
         ("p1", None, "C0012", 2, 2, 1.0), ("p1", None, "P0A1F", 1, 1, 0.5), ("p1", None, "U00FF", 1, 1, 0.5),
     ]
+
+
+def test_gateway_check_never_sorts_a_vehicles_whole_history(spark, small_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a large fleet
+    try:
+        plan = history.gateway_device_check_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert joins and all("[vehicle_id" in line and "day" in line for line in joins)
