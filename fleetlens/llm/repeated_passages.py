@@ -28,6 +28,8 @@ PASSAGE = 50
 ANCHOR = 24
 #: Pieces, equal ones included, whose distinct ones are indexed together by one task.
 GROUP_PIECES = 50_000
+#: Codec of the stored tables that hold text, which take most of the disk.
+DENSE = "zstd"
 #: No UTF-8 text holds this byte.
 BETWEEN = b"\xff"
 
@@ -135,7 +137,7 @@ def repeated_spans(rows: DataFrame, first: DataFrame) -> DataFrame:
     texts = rows.where(F.octet_length("text") >= PASSAGE).select("doc_id", "text_hash", F.encode("text", "UTF-8").alias("text"))
     wanted = _shared_anchors(texts.select("text_hash", "text")).groupBy("text_hash").agg(F.collect_set("anchor").alias("wanted"))
     texts = texts.join(wanted.join(first, "text_hash"), "text_hash").where("doc_id = first_id").dropDuplicates(["text_hash", "doc_id"])
-    texts = stored(texts.select("text_hash", "doc_id", "text", "wanted"), "texts_with_shared_anchors")
+    texts = stored(texts.select("text_hash", "doc_id", "text", "wanted"), "texts_with_shared_anchors", DENSE)
     release_shuffles(rows.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +159,7 @@ def repeated_spans(rows: DataFrame, first: DataFrame) -> DataFrame:
     pieces = texts.select("text_hash", "doc_id", "text", "wanted").mapInArrow(
         cut, f"text_hash bigint, doc_id {id_type}, anchor bigint, start int, piece binary"
     )
-    pieces = stored(pieces.withColumn("piece_id", F.xxhash64("anchor", "piece")), "pieces")
+    pieces = stored(pieces.withColumn("piece_id", F.xxhash64("anchor", "piece")), "pieces", DENSE)
     release_shuffles(rows.sparkSession)
     groups = -(-pieces.count() // GROUP_PIECES) or 1
     found = pieces.groupBy("piece_id", "anchor", "piece").agg(F.min("doc_id").alias("first_id")).groupBy(
