@@ -30,9 +30,9 @@ END_OF_DOCUMENT = 1
 GROUP_ITEMS = 20_000
 #: A sequence with no more free places than this share of its capacity is final.
 NEARLY_FULL = 0.005
-#: Letters of the words whose ids a Python worker remembers before it starts afresh, with ten more for each word: about
-#: 1,500,000 common words. Bounds its memory to about 300 MB.
-REMEMBERED_LETTERS = 30_000_000
+#: Letters of the words whose ids a Python worker remembers before it sets them aside, with ten more for each word: about
+#: 250,000 common words. Words not met again before the next time are forgotten, which bounds its memory to about 100 MB.
+REMEMBERED_LETTERS = 5_000_000
 #: A word of letters that lower-case one by one, with an optional closing mark.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
@@ -55,6 +55,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.plain: dict[str, bytes] = {}
         self.remembered = 0
 
@@ -66,18 +67,18 @@ class WordEncoder:
             return b"".join(map(self.words.__getitem__, words))
         except KeyError:
             if self.remembered > REMEMBERED_LETTERS:
-                self.words.clear()
-                self.plain.clear()
-                self.remembered = 0
+                self.words, self.older, self.plain, self.remembered = {}, self.words, {}, 0
             self.learn(set(words).difference(self.words))
             return b"".join(map(self.words.__getitem__, words))
 
     def learn(self, words: set[str]) -> None:
-        """Encode new words: plain ones by their lower-case letters and closing mark, others whole."""
+        """Encode new words: plain ones by their lower-case letters and closing mark, others whole; those set aside are taken back."""
         others = []
         self.remembered += sum(map(len, words)) + 10 * len(words)
         for word in words:
-            if m := PLAIN_WORD.fullmatch(word):
+            if (ids := self.older.get(word)) is not None:
+                self.words[word] = ids
+            elif m := PLAIN_WORD.fullmatch(word):
                 self.words[word] = self.letters(m[1].lower()) + (self.letters(m[2]) if m[2] else b"")
             else:
                 others.append(word)
