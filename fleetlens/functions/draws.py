@@ -18,6 +18,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,22 +88,39 @@ def _hashed(prefix: bytes, texts: pa.Array) -> np.ndarray:
         rows, end = np.flatnonzero(sizes == size), len(prefix) + size
         messages = np.zeros((rows.size, (end + 72) // 64 * 64), np.uint8)
         messages[:, : len(prefix)] = np.frombuffer(prefix, np.uint8)
-        messages[:, len(prefix) : end] = data[starts[rows][:, None] + np.arange(size)]
+        if rows.size == len(texts):
+            messages[:, len(prefix) : end] = data[starts[0] : starts[-1]].reshape(len(texts), size)
+        else:
+            messages[:, len(prefix) : end] = data[starts[rows][:, None] + np.arange(size)]
         messages[:, end] = 0x80
         messages[:, -8:] = np.frombuffer((8 * end).to_bytes(8, "little"), np.uint8)
         found[rows] = _first_words(messages)
     return found
 
 
+def _key_text(keys: pa.Array) -> pa.Array:
+    """Keys as text; timestamps as :func:`tick_text` writes them, each different one once."""
+    if not pa.types.is_timestamp(keys.type):
+        return keys.cast(pa.large_string())
+    ticks = (keys if keys.type.tz is None else pc.local_timestamp(keys)).dictionary_encode()
+    seconds = pc.floor_temporal(ticks.dictionary, unit="second").cast(pa.timestamp("s"))
+    return seconds.cast(pa.large_string()).take(ticks.indices)
+
+
 def bulk_uniform(tag: str, *keys: Column | str, seed: int = SEED) -> Column:
-    """The values of :func:`keyed_uniform`, for tables of very many rows."""
-    prefix = f"{seed}|{tag}|".encode()
+    """The values of :func:`keyed_uniform`, for tables of very many rows.
+
+    Keys are texts, whole numbers or timestamps, which count as their :func:`tick_text`.
+    """
+    prefix = pa.scalar(f"{seed}|{tag}", pa.large_string())
 
     @F.arrow_udf("double")
-    def draw(texts: pa.Array) -> pa.Array:
-        return pa.array(_hashed(prefix, texts) / _TWO_POW_32)
+    def draw(*columns: pa.Array) -> pa.Array:
+        separator = pa.scalar("|", pa.large_string())
+        texts = pc.binary_join_element_wise(prefix, *map(_key_text, columns), separator, null_handling="skip")
+        return pa.array(_hashed(b"", texts) / _TWO_POW_32)
 
-    return draw(F.concat_ws("|", *[_text(k) for k in keys]))
+    return draw(*keys)
 
 
 def tick_text(col: Column | str) -> Column:

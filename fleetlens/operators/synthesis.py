@@ -119,7 +119,7 @@ def time_grid(
 
 
 def _grid_draw(tag: str, time_col: str = "event_time") -> Column:
-    return bulk_uniform(tag, "vehicle_id", tick_text(time_col))
+    return bulk_uniform(tag, "vehicle_id", time_col)
 
 
 def uniform_measures(grid: DataFrame, time_col: str = "event_time") -> DataFrame:

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.functions.draws import bulk_uniform, keyed_uniform
+from fleetlens.functions.draws import bulk_uniform, keyed_uniform, tick_text
 from fleetlens.operators import synthesis
 from fleetlens.operators.replicate import replicate, replicate_tagged
 from fleetlens.plans.synthetic import MONTH_CSV_OPTIONS, MONTH_READINGS_SCHEMA
@@ -114,6 +114,18 @@ def test_bulk_draws_equal_single_ones(spark):
     assert [r["a"] for r in both] == [r["b"] for r in both]
 
 
+def test_bulk_draws_write_timestamps_as_ticks(spark):
+    times = ["1969-12-31 23:59:59.5", "2025-06-01 00:00:00", "2025-06-01 00:05:00.25", "2025-06-01 00:05:00", None]
+    df = spark.createDataFrame([(t,) for t in times], "t string")
+    for kind in ("timestamp_ntz", "timestamp"):
+        at = df.select(F.col("t").cast(kind).alias("t"))
+        both = at.select(keyed_uniform("speed", tick_text("t")).alias("a"), bulk_uniform("speed", "t").alias("b")).collect()
+        assert [r["a"] for r in both] == [r["b"] for r in both]
+    # Only empty texts in a batch.
+    empty = spark.range(3).select(keyed_uniform("x", F.lit("")).alias("a"), bulk_uniform("x", F.substring(F.col("id").cast("string"), 9, 1)).alias("b"))
+    assert all(r["a"] == r["b"] for r in empty.collect())
+
+
 def test_grid_measures_are_drawn_in_bulk(spark, small_dir):
     grid = synthesis.time_grid(read_vehicles(spark, small_dir))
     plan = synthesis.correlated_engine_temp(synthesis.uniform_measures(grid))._jdf.queryExecution().executedPlan().toString()
