@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -9,6 +10,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Rows that one task reads with ease after a shuffle.
+ROWS_PER_PARTITION = 500_000
+
+
+def partitions_for(df: DataFrame, at_least: int = 5, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partitions that give each about ``rows_per_partition`` rows of ``df``, and never fewer than ``at_least``.
+
+    Counting the rows reads no columns. A key with more rows than that still fills one partition alone.
+    """
+    return max(at_least, math.ceil(df.count() / rows_per_partition))
+
 
 def repartition_by_key(df: DataFrame, partitions: int = 5, key: str = "vehicle_id") -> DataFrame:
     """Exactly ``partitions`` partitions, every row of one key value (null included) in one of them."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.features import SPEED_LABELS, band
 from fleetlens.operators import joins
-from fleetlens.operators.layout import held
+from fleetlens.operators.layout import held, partitions_for
 from fleetlens.plans import enrichment
 from fleetlens.plans.speed import FIXED_BAND_EDGES, vehicle_city_profile
 from fleetlens.session import fresh_folder
@@ -98,12 +98,16 @@ def compare(spark: SparkSession, variants: dict[str, DataFrame], runs: int = RUN
 
 
 def join_strategy_timing_job(spark: SparkSession, data_dir: str, runs: int = RUNS) -> DataFrame:
-    """Median noop-sink time of the broadcast, sort-merge, pre-partitioned and salted joins."""
+    """Median noop-sink time of the broadcast, sort-merge, pre-partitioned and salted joins.
+
+    The pre-partitioned join gets as many partitions as the readings need.
+    """
     telemetry, vehicles = read_telemetry(spark, data_dir), read_vehicles(spark, data_dir)
+    partitions = partitions_for(telemetry)
     variants = {
         "broadcast": joins.enrich(telemetry, vehicles, strategy="broadcast"),
         "sort_merge": joins.enrich(telemetry, vehicles, strategy="merge"),
-        "prepartitioned": joins.enrich(joins.prepartitioned(telemetry, 5), vehicles, strategy="auto"),
+        "prepartitioned": joins.enrich(joins.prepartitioned(telemetry, partitions), vehicles, strategy="auto"),
         "salted": joins.enrich(telemetry, vehicles, strategy="salted"),
     }
     return compare(spark, variants, runs)

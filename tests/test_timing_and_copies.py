@@ -1,10 +1,11 @@
 """Timing tables and storage jobs: shapes, laws and the Delta error."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.plans import copies, enrichment, timing
 from fleetlens.sources import storage
-from fleetlens.sources.tables import read_telemetry
+from fleetlens.sources.tables import read_telemetry, read_vehicles
 
 
 def test_join_strategy_timing_reports_every_variant(spark, small_dir):
@@ -15,6 +16,16 @@ def test_join_strategy_timing_reports_every_variant(spark, small_dir):
     assert all(r["seconds"] > 0 for r in rows.values())
 
 
+def test_prepartitioned_timing_join_gets_partitions_by_size(spark, small_dir, tmp_path, monkeypatch):
+    vehicle = F.concat(F.lit("VH"), (F.col("id") % 1000).cast("string")).alias("vehicle_id")
+    spark.range(2_500_001).select(F.col("id").alias("msg_id"), vehicle).write.parquet(f"{tmp_path}/telemetry.parquet")
+    read_vehicles(spark, small_dir).write.parquet(f"{tmp_path}/fleet_vehicles.parquet")
+    monkeypatch.setattr(timing, "compare", lambda spark, variants, runs: variants)
+    large, small = timing.join_strategy_timing_job(spark, str(tmp_path)), timing.join_strategy_timing_job(spark, small_dir)
+    assert large["prepartitioned"].rdd.getNumPartitions() == 6
+    assert small["prepartitioned"].rdd.getNumPartitions() == 5
+
+
 def test_salting_timing_variants_agree(spark, small_dir):
     rows = {r["variant"]: r["rows"] for r in timing.salting_timing_job(spark, small_dir, runs=1).collect()}
     assert rows["skewed"] == rows["salted"]
