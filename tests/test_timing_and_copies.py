@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.plans import copies, enrichment, timing
 from fleetlens.sources import storage
-from fleetlens.sources.tables import read_telemetry, read_vehicles
+from fleetlens.sources.tables import read_telemetry
 
 
 def test_join_strategy_timing_reports_every_variant(spark, small_dir):
@@ -16,14 +16,14 @@ def test_join_strategy_timing_reports_every_variant(spark, small_dir):
     assert all(r["seconds"] > 0 for r in rows.values())
 
 
-def test_prepartitioned_timing_join_gets_partitions_by_size(spark, small_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("readings, partitions", [(1_000, 5), (2_500_001, 6)])
+def test_prepartitioned_timing_join_gets_partitions_by_size(spark, tmp_path, monkeypatch, readings, partitions):
     vehicle = F.concat(F.lit("VH"), (F.col("id") % 1000).cast("string")).alias("vehicle_id")
-    spark.range(2_500_001).select(F.col("id").alias("msg_id"), vehicle).write.parquet(f"{tmp_path}/telemetry.parquet")
-    read_vehicles(spark, small_dir).write.parquet(f"{tmp_path}/fleet_vehicles.parquet")
+    spark.range(readings).select(F.col("id").alias("msg_id"), vehicle).write.parquet(f"{tmp_path}/telemetry.parquet")
+    spark.range(1_000).select(vehicle).write.parquet(f"{tmp_path}/fleet_vehicles.parquet")
     monkeypatch.setattr(timing, "compare", lambda spark, variants, runs: variants)
-    large, small = timing.join_strategy_timing_job(spark, str(tmp_path)), timing.join_strategy_timing_job(spark, small_dir)
-    assert large["prepartitioned"].rdd.getNumPartitions() == 6
-    assert small["prepartitioned"].rdd.getNumPartitions() == 5
+    variants = timing.join_strategy_timing_job(spark, str(tmp_path))
+    assert variants["prepartitioned"].rdd.getNumPartitions() == partitions
 
 
 def test_salting_timing_variants_agree(spark, small_dir):
