@@ -47,10 +47,12 @@ def salted_enrich_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepartitioned_enrich_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings hash-partitioned into five by vehicle, joined plainly and with the registry broadcast.
 
+    The readings are stored in that layout once, and both joins read them from there without another shuffle.
     Both forms run once; a mismatch raises. The stored rows of the broadcast form are returned.
     """
     telemetry, vehicles = _inputs(spark, data_dir)
-    laid_out = joins.prepartitioned(telemetry, LAYOUT_PARTITIONS)
+    stored = storage.stage_buckets(spark, telemetry, fresh_folder(spark, "readings_by_vehicle"), "vehicle_id", LAYOUT_PARTITIONS)
+    laid_out = joins.prepartitioned(stored, LAYOUT_PARTITIONS)
     plain = joins.enrich(laid_out, vehicles, strategy="auto")
     broadcast = joins.enrich(laid_out, vehicles, strategy="broadcast")
     broadcast = storage.stage_parquet(spark, broadcast, fresh_folder(spark, "prepartitioned_join"))

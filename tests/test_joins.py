@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import joins
 from fleetlens.operators.checks import same_rows
+from fleetlens.sources import storage
 from fleetlens.sources.tables import read_telemetry, read_vehicles
 from tests.conftest import canonical
 from tests.fixtures import frames
@@ -63,6 +64,17 @@ def test_prepartitioned_forms_agree(spark, small_dir):
     assert same_rows(joins.enrich(laid, vehicles), joins.enrich(laid, vehicles, strategy="broadcast"))
 
 
+def test_join_of_stored_buckets_leaves_readings_in_place(spark, small_dir, tmp_path):
+    telemetry, vehicles = read_telemetry(spark, small_dir), read_vehicles(spark, small_dir)
+    tables = len(spark.catalog.listTables())
+    stored = storage.stage_buckets(spark, telemetry, str(tmp_path / "readings"), "vehicle_id", 5)
+    assert len(spark.catalog.listTables()) == tables
+    assert same_rows(stored, telemetry)
+    joined = joins.enrich(joins.prepartitioned(stored, 5), vehicles, strategy="merge")
+    assert plan_text(joined).count("Exchange hashpartitioning") == 1  # the registry's
+    assert joined.rdd.getNumPartitions() == 5
+
+
 def test_same_rows_detects_a_missing_row(spark, small_dir):
     telemetry = read_telemetry(spark, small_dir)
     assert not same_rows(telemetry, telemetry.where(F.col("msg_id") != telemetry.first()["msg_id"]))
