@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import joins
 from fleetlens.operators.checks import same_rows
+from fleetlens.plans import enrichment
 from fleetlens.sources import storage
 from fleetlens.sources.tables import read_telemetry, read_vehicles
 from tests.conftest import canonical
@@ -75,6 +76,15 @@ def test_join_of_stored_buckets_leaves_readings_in_place(spark, small_dir, tmp_p
     assert joined.rdd.getNumPartitions() == 5
 
 
+def test_prepartitioned_job_never_shuffles_readings(spark, small_dir, monkeypatch):
+    compared = []
+    monkeypatch.setattr(enrichment, "same_rows", lambda plain, other: compared.append(plain) or same_rows(plain, other))
+    enrichment.prepartitioned_enrich_join_job(spark, small_dir)
+    readings = compared[0]._jdf.queryExecution().analyzed().toString()
+    assert "buckets_" in readings
+    assert "Exchange hashpartitioning" not in plan_text(compared[0])
+
+
 def test_same_rows_detects_a_missing_row(spark, small_dir):
     telemetry = read_telemetry(spark, small_dir)
     assert not same_rows(telemetry, telemetry.where(F.col("msg_id") != telemetry.first()["msg_id"]))
