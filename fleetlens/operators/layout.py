@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Rows that one task reads with ease after a shuffle.
 ROWS_PER_PARTITION = 500_000
+# Rows that are packed together for a shuffle, and those handed back at a time.
+ROWS_PER_BATCH = 200_000
+UNPACKED_ROWS = 10_000
+# Groups of key values that are placed in partitions together.
+KEY_SLOTS = 1_000
 
 
 def partitions_for(df: DataFrame, at_least: int = 5, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
@@ -22,9 +31,54 @@ def partitions_for(df: DataFrame, at_least: int = 5, rows_per_partition: int = R
     return max(at_least, math.ceil(df.count() / rows_per_partition))
 
 
-def repartition_by_key(df: DataFrame, partitions: int = 5, key: str = "vehicle_id") -> DataFrame:
-    """Exactly ``partitions`` partitions, every row of one key value (null included) in one of them."""
-    return df.repartition(partitions, key)
+def repartition_by_key(df: DataFrame, partitions: int = 5, key: str = "vehicle_id", packed: bool = False) -> DataFrame:
+    """Exactly ``partitions`` partitions, every row of one key value (null included) in one of them.
+
+    With few partitions each task fetches a large share of the table. ``packed`` deals the keys so that partitions get
+    about equally many rows, and sends these in compressed batches, stored by column, which take less than half the
+    bytes. It counts rows first and packs all columns, so it suits large results that keep them all.
+    """
+    return _repartition_packed(df, partitions, key) if packed else df.repartition(partitions, key)
+
+
+def _even_partition(df: DataFrame, partitions: int, key: str) -> Column:
+    """Partition number by key: key values are hashed into slots, and the largest slots are placed first."""
+    slot = F.pmod(F.xxhash64(key), F.lit(KEY_SLOTS)).cast("int")
+    placed, filled = [0] * KEY_SLOTS, [0] * partitions
+    for number, rows in df.groupBy(slot).count().orderBy(F.desc("count")).collect():
+        placed[number] = filled.index(min(filled))
+        filled[placed[number]] += rows
+    return F.lit(placed)[slot]
+
+
+def _repartition_packed(df: DataFrame, partitions: int, key: str) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[int, list[pa.Table]] = defaultdict(list)
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            for part in pc.unique(rows["part"]).to_pylist():
+                waiting[part].append(rows.filter(pc.equal(rows["part"], part)).select(["row"]))
+                if sum(map(len, waiting[part])) >= ROWS_PER_BATCH:
+                    yield _packed(part, waiting.pop(part))
+        for part, tables in waiting.items():
+            yield _packed(part, tables)
+
+    part = _even_partition(df, partitions, key)
+    packed = df.select(part.alias("part"), F.struct(*df.columns).alias("row")).mapInArrow(pack, "part int, rows binary")
+    return packed.repartitionById(partitions, "part").select("rows").mapInArrow(_unpacked, df.schema)
+
+
+def _packed(part: int, tables: list[pa.Table]) -> pa.RecordBatch:
+    stored = pa.BufferOutputStream()
+    pq.write_table(pa.concat_tables(tables), stored, compression="zstd")
+    return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "rows": pa.array([stored.getvalue().to_pybytes()], pa.binary())})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in batch.column(0):
+            for unpacked in pq.ParquetFile(pa.BufferReader(rows.as_buffer())).iter_batches(UNPACKED_ROWS):
+                yield pa.RecordBatch.from_struct_array(unpacked.column(0))
 
 
 def partition_profile(spark: SparkSession, df: DataFrame, partitions: int) -> DataFrame:

@@ -95,7 +95,7 @@ def partition_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repartition_by_vehicle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Telemetry in five partitions, every reading of a vehicle id in one of them."""
-    return layout.repartition_by_key(read_telemetry(spark, data_dir), LAYOUT_PARTITIONS)
+    return layout.repartition_by_key(read_telemetry(spark, data_dir), LAYOUT_PARTITIONS, packed=True)
 
 
 # ---------------------------------------------------------------- the results as SQL (DuckDB dialect), for tests

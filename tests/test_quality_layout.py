@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from fleetlens.operators import layout, quality
+from fleetlens.operators.checks import same_rows
 from fleetlens.operators.synthesis import inject_hot_key
 from fleetlens.sources.tables import read_telemetry, read_vehicles
 from tests.conftest import canonical
@@ -61,6 +62,19 @@ def test_repartition_puts_each_vehicle_in_one_partition(spark, small_dir):
     assert spread.where("p > 1").count() == 0
 
 
+def test_packed_repartition_keeps_rows_and_evens_partitions(spark, odd_dir, medium_dir):
+    for folder in (odd_dir, medium_dir):
+        telemetry = read_telemetry(spark, folder)
+        laid = layout.repartition_by_key(telemetry, 5, packed=True)
+        assert laid.schema == telemetry.schema and laid.rdd.getNumPartitions() == 5
+        assert same_rows(laid, telemetry)
+        tagged = laid.withColumn("pid", F.spark_partition_id())
+        spread = tagged.groupBy("vehicle_id").agg(F.countDistinct("pid").alias("p"))
+        assert spread.where("p > 1").count() == 0
+    rows = [r["row_count"] for r in layout.partition_profile(spark, laid, 5).collect()]
+    assert max(rows) < 1.01 * sum(rows) / 5
+
+
 def test_partition_profile_reports_empty_partitions(spark, small_dir):
     telemetry = read_telemetry(spark, small_dir)
     skewed = inject_hot_key(telemetry, 0.7)
