@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import layout, quality
 from fleetlens.operators.checks import same_rows
 from fleetlens.operators.synthesis import inject_hot_key
+from fleetlens.plans import enrichment
 from fleetlens.sources.tables import read_telemetry, read_vehicles
 from tests.conftest import canonical
 from tests.fixtures import frames
@@ -75,6 +76,13 @@ def test_packed_repartition_keeps_rows_and_evens_partitions(spark, odd_dir, medi
     assert max(rows) < 1.01 * sum(rows) / 5
 
 
+def test_vehicle_layout_shuffles_packed_rows(spark, small_dir):
+    laid = enrichment.repartition_by_vehicle_job(spark, small_dir)
+    plan = laid._jdf.queryExecution().executedPlan().toString()
+    (exchange,) = [line for line in plan.splitlines() if "Exchange" in line]
+    assert "vehicle_id" not in exchange and "MapInArrow" in plan.split(exchange)[1]
+
+
 def test_partition_profile_reports_empty_partitions(spark, small_dir):
     telemetry = read_telemetry(spark, small_dir)
     skewed = inject_hot_key(telemetry, 0.7)
