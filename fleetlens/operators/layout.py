@@ -38,7 +38,9 @@ def repartition_by_key(df: DataFrame, partitions: int = 5, key: str = "vehicle_i
     about equally many rows, and sends these in compressed batches, stored by column, which take less than half the
     bytes. It counts rows first and packs all columns, so it suits large results that keep them all.
     """
-    return _repartition_packed(df, partitions, key) if packed else df.repartition(partitions, key)
+    if packed and not df.isEmpty():  # without rows, Spark drops partitions that are unpacked after the shuffle
+        return _repartition_packed(df, partitions, key)
+    return df.repartition(partitions, key)
 
 
 def _even_partition(df: DataFrame, partitions: int, key: str) -> Column:

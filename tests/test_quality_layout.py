@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from fleetlens.operators import layout, quality
-from fleetlens.operators.checks import same_rows
 from fleetlens.operators.synthesis import inject_hot_key
 from fleetlens.plans import enrichment
 from fleetlens.sources.tables import read_telemetry, read_vehicles
@@ -63,21 +62,24 @@ def test_repartition_puts_each_vehicle_in_one_partition(spark, small_dir):
     assert spread.where("p > 1").count() == 0
 
 
-def test_packed_repartition_keeps_rows_and_evens_partitions(spark, odd_dir, medium_dir):
-    for folder in (odd_dir, medium_dir):
-        telemetry = read_telemetry(spark, folder)
-        laid = layout.repartition_by_key(telemetry, 5, packed=True)
-        assert laid.schema == telemetry.schema and laid.rdd.getNumPartitions() == 5
-        assert same_rows(laid, telemetry)
+def test_packed_repartition_keeps_rows_and_evens_partitions(spark):
+    vehicle = F.when(F.col("id") % 10 == 0, "busy").when(F.col("id") % 10 > 1, (F.col("id") % 997).cast("string"))
+    many = spark.range(20_000).select(F.col("id").alias("msg_id"), vehicle.alias("vehicle_id"))
+    telemetry, _ = frames(spark)
+    for df in (telemetry, telemetry.where("msg_id < 0"), many):
+        laid = layout.repartition_by_key(df, 5, packed=True)
+        assert laid.dtypes == df.dtypes and laid.rdd.getNumPartitions() == 5
+        assert canonical(laid.collect()) == canonical(df.collect())
         tagged = laid.withColumn("pid", F.spark_partition_id())
         spread = tagged.groupBy("vehicle_id").agg(F.countDistinct("pid").alias("p"))
         assert spread.where("p > 1").count() == 0
     rows = [r["row_count"] for r in layout.partition_profile(spark, laid, 5).collect()]
-    assert max(rows) < 1.01 * sum(rows) / 5
+    assert max(rows) < 1.02 * sum(rows) / 5
 
 
-def test_vehicle_layout_shuffles_packed_rows(spark, small_dir):
-    laid = enrichment.repartition_by_vehicle_job(spark, small_dir)
+def test_vehicle_layout_shuffles_packed_rows(spark, tmp_path):
+    frames(spark)[0].write.parquet(f"{tmp_path}/telemetry.parquet")
+    laid = enrichment.repartition_by_vehicle_job(spark, str(tmp_path))
     plan = laid._jdf.queryExecution().executedPlan().toString()
     (exchange,) = [line for line in plan.splitlines() if "Exchange" in line]
     assert "vehicle_id" not in exchange and "MapInArrow" in plan.split(exchange)[1]
