@@ -65,8 +65,8 @@ def test_prepartitioned_forms_agree(spark, small_dir):
     assert same_rows(joins.enrich(laid, vehicles), joins.enrich(laid, vehicles, strategy="broadcast"))
 
 
-def test_join_of_stored_buckets_leaves_readings_in_place(spark, small_dir, tmp_path):
-    telemetry, vehicles = read_telemetry(spark, small_dir), read_vehicles(spark, small_dir)
+def test_join_of_stored_buckets_leaves_readings_in_place(spark, tmp_path):
+    telemetry, vehicles = frames(spark)
     tables = len(spark.catalog.listTables())
     stored = storage.stage_buckets(spark, telemetry, str(tmp_path / "readings"), "vehicle_id", 5)
     assert len(spark.catalog.listTables()) == tables
@@ -76,10 +76,12 @@ def test_join_of_stored_buckets_leaves_readings_in_place(spark, small_dir, tmp_p
     assert joined.rdd.getNumPartitions() == 5
 
 
-def test_prepartitioned_job_never_shuffles_readings(spark, small_dir, monkeypatch):
+def test_prepartitioned_job_never_shuffles_readings(spark, tmp_path, monkeypatch):
+    for name, df in zip(("telemetry", "fleet_vehicles"), frames(spark)):
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
     compared = []
     monkeypatch.setattr(enrichment, "same_rows", lambda plain, other: compared.append(plain) or same_rows(plain, other))
-    enrichment.prepartitioned_enrich_join_job(spark, small_dir)
+    enrichment.prepartitioned_enrich_join_job(spark, str(tmp_path))
     readings = compared[0]._jdf.queryExecution().analyzed().toString()
     assert "buckets_" in readings
     assert "Exchange hashpartitioning" not in plan_text(compared[0])
