@@ -15,12 +15,14 @@ at a fraction of the time, as it hashes a whole batch of rows at once.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SEED = 42
 _TWO_POW_32 = 4294967296.0
@@ -77,24 +79,27 @@ def _first_words(messages: np.ndarray) -> np.ndarray:
     return state[0].byteswap()
 
 
-def _hashed(prefix: bytes, texts: pa.Array) -> np.ndarray:
-    """The first 32 bits of the MD5 of ``prefix`` and each text; texts of one length are hashed together."""
+def _hashed(prefixes: Sequence[bytes], texts: pa.Array) -> list[np.ndarray]:
+    """For each prefix, the first 32 bits of the MD5 of it and each text; texts of one length are hashed together."""
     texts = texts.cast(pa.large_string())
-    found = np.zeros(len(texts), np.uint32)
+    found = [np.zeros(len(texts), np.uint32) for _ in prefixes]
     _, offsets, data = texts.buffers()
     starts = np.frombuffer(offsets or b"", np.int64)[texts.offset :][: len(texts) + 1]
     data, sizes = np.frombuffer(data or b"", np.uint8), np.diff(starts)
     for size in np.unique(sizes).tolist():
-        rows, end = np.flatnonzero(sizes == size), len(prefix) + size
-        messages = np.zeros((rows.size, (end + 72) // 64 * 64), np.uint8)
-        messages[:, : len(prefix)] = np.frombuffer(prefix, np.uint8)
-        if rows.size == len(texts):
-            messages[:, len(prefix) : end] = data[starts[0] : starts[-1]].reshape(len(texts), size)
+        if (sizes == size).all():
+            rows, same_size = slice(None), data[starts[0] : starts[-1]].reshape(len(texts), size)
         else:
-            messages[:, len(prefix) : end] = data[starts[rows][:, None] + np.arange(size)]
-        messages[:, end] = 0x80
-        messages[:, -8:] = np.frombuffer((8 * end).to_bytes(8, "little"), np.uint8)
-        found[rows] = _first_words(messages)
+            rows = np.flatnonzero(sizes == size)
+            same_size = data[starts[rows][:, None] + np.arange(size)]
+        for prefix, hashes in zip(prefixes, found, strict=True):
+            end = len(prefix) + size
+            messages = np.zeros((len(same_size), (end + 72) // 64 * 64), np.uint8)
+            messages[:, : len(prefix)] = np.frombuffer(prefix, np.uint8)
+            messages[:, len(prefix) : end] = same_size
+            messages[:, end] = 0x80
+            messages[:, -8:] = np.frombuffer((8 * end).to_bytes(8, "little"), np.uint8)
+            hashes[rows] = _first_words(messages)
     return found
 
 
@@ -107,20 +112,23 @@ def _key_text(keys: pa.Array) -> pa.Array:
     return seconds.cast(pa.large_string()).take(ticks.indices)
 
 
-def bulk_uniform(tag: str, *keys: Column | str, seed: int = SEED) -> Column:
+def bulk_uniform(tags: str | Sequence[str], *keys: Column | str, seed: int = SEED) -> Column:
     """The values of :func:`keyed_uniform`, for tables of very many rows.
 
-    Keys are texts, whole numbers or timestamps, which count as their :func:`tick_text`.
+    Keys are texts, whole numbers or timestamps, which count as their :func:`tick_text`. A list of
+    tags gives a struct with a draw for each; the keys are then sent and written as text only once.
     """
-    prefix = pa.scalar(f"{seed}|{tag}", pa.large_string())
+    names = [tags] if isinstance(tags, str) else list(tags)
+    prefixes = [f"{seed}|{name}".encode() for name in names]
 
-    @F.arrow_udf("double")
+    @F.arrow_udf(T.StructType([T.StructField(name, T.DoubleType()) for name in names]))
     def draw(*columns: pa.Array) -> pa.Array:
-        separator = pa.scalar("|", pa.large_string())
-        texts = pc.binary_join_element_wise(prefix, *map(_key_text, columns), separator, null_handling="skip")
-        return pa.array(_hashed(b"", texts) / _TWO_POW_32)
+        nothing, separator = (pa.scalar(text, pa.large_string()) for text in ("", "|"))
+        texts = pc.binary_join_element_wise(nothing, *map(_key_text, columns), separator, null_handling="skip")
+        return pa.StructArray.from_arrays([pa.array(hashes / _TWO_POW_32) for hashes in _hashed(prefixes, texts)], names)
 
-    return draw(*keys)
+    drawn = draw(*keys)
+    return drawn[tags] if isinstance(tags, str) else drawn
 
 
 def tick_text(col: Column | str) -> Column:

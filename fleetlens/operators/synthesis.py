@@ -118,17 +118,18 @@ def time_grid(
     return grid
 
 
-def _grid_draw(tag: str, time_col: str = "event_time") -> Column:
-    return bulk_uniform(tag, "vehicle_id", time_col)
+def _grid_draw(tags: str | Sequence[str], time_col: str = "event_time") -> Column:
+    return bulk_uniform(tags, "vehicle_id", time_col)
 
 
 def uniform_measures(grid: DataFrame, time_col: str = "event_time") -> DataFrame:
     """speed 0-99 (int), distance [0, 5), fuel_consumed [0, 2) drawn per vehicle and tick."""
+    drawn = _grid_draw(["speed", "dist", "fuel"], time_col)
     return grid.withColumns(
         {
-            "speed": F.floor(F.lit(100) * _grid_draw("speed", time_col)).cast("int"),
-            "distance": F.lit(5.0) * _grid_draw("dist", time_col),
-            "fuel_consumed": F.lit(2.0) * _grid_draw("fuel", time_col),
+            "speed": F.floor(F.lit(100) * drawn["speed"]).cast("int"),
+            "distance": F.lit(5.0) * drawn["dist"],
+            "fuel_consumed": F.lit(2.0) * drawn["fuel"],
         }
     )
 

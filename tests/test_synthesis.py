@@ -114,6 +114,14 @@ def test_bulk_draws_equal_single_ones(spark):
     assert [r["a"] for r in both] == [r["b"] for r in both]
 
 
+def test_bulk_draws_of_several_tags_equal_single_ones(spark):
+    # Made up for the test: null and repeated keys, and a tag that pushes some texts over the edge of a hash block.
+    df = spark.createDataFrame([("VH1", 7), ("VH1", 7), (None, 7), (None, None), ("x" * 45, 7), ("", None)], "name string, n int")
+    tags = ["speed", "a_longer_tag"]
+    both = df.select(F.struct(*[keyed_uniform(tag, "name", "n").alias(tag) for tag in tags]).alias("a"), bulk_uniform(tags, "name", "n").alias("b"))
+    assert all(r["a"] == r["b"] for r in both.collect())
+
+
 def test_bulk_draws_write_timestamps_as_ticks(spark):
     times = ["1969-12-31 23:59:59.5", "2025-06-01 00:00:00", "2025-06-01 00:05:00.25", "2025-06-01 00:05:00", None]
     df = spark.createDataFrame([(t,) for t in times], "t string")
@@ -132,6 +140,13 @@ def test_grid_measures_are_drawn_in_bulk(spark, small_dir):
     assert "ArrowEvalPython" in plan and "md5(" not in plan
 
 
+def test_grid_measures_share_one_python_call(spark, small_dir):
+    grid = synthesis.time_grid(read_vehicles(spark, small_dir))
+    plan = synthesis.uniform_measures(grid)._jdf.queryExecution().executedPlan().toString()
+    (calls,) = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
+    assert calls.count("draw(") == 1
+
+
 def test_month_csv_takes_a_third_of_its_text(spark, small_dir):
     vehicles = read_vehicles(spark, small_dir).limit(3)
     folder = tempfile.mkdtemp(prefix="fleetlens-month-")
