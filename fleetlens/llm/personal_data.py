op6_personal_data: patterns rule out most places by their first characters

Symptom: scanning documents for personal data took 1,328 CPU seconds a GB of documents (0.10 GB, 51,282 rows), nearly all in one stage of regular expressions.
Evidence: run alone over 10,000 documents, the patterns for names and national numbers took 28 of the 33 CPU seconds; they tried dozens of alternatives and lookbehinds at every character.
Fix: the patterns for names, dates, national numbers and network addresses first check the characters that every match begins with, and mail addresses are looked for only in texts with an @. The matches are the same.
Effect: at 0.6 GB of input CPU 993 -> 223 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 78 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8715 -> 1286 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 190 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 530 -> 152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 42 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -18,7 +18,7 @@ from fleetlens.llm.spans import as_kind, listed, matches
 from fleetlens.llm.tables import read_documents, stored, with_row_key
 
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
+IP = r"(?=[0-9])(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9]++(?:[\x20-][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BASE = ["email", "ip", "card", "phone"]
@@ -40,13 +40,14 @@ ACCOUNT_COUNTRIES = {
 ACCOUNT = "|".join(rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{rest}}}(?![0-9A-Za-z-])" for rest, countries in ACCOUNT_COUNTRIES.items())
 
 #: Candidates that need votes. Names are proposed by their form, by a given name or by the words before them.
+#: Each pattern first looks at the characters that every match begins with, which rules out most places in a text at once.
 WEAK = {
-    "name": r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?|Name:)\.?\x20\p{Lu}\p{Ll}{1,20}(?:\x20\p{Lu}\p{Ll}{1,20})?"
+    "name": r"(?=\p{Lu})(?:\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?|Name:)\.?\x20\p{Lu}\p{Ll}{1,20}(?:\x20\p{Lu}\p{Ll}{1,20})?"
     rf"|(?<!\p{{L}})(?:{GIVEN_NAMES})(?:[\x20-]\p{{Lu}}\p{{Ll}}{{1,20}}){{1,3}}(?!\p{{L}})"
-    rf"|(?<=(?<!\p{{L}})(?i:{NAME_WORDS}):?\x20)\p{{Lu}}\p{{Ll}}{{1,20}}(?:[\x20-]\p{{Lu}}\p{{Ll}}{{1,20}}){{1,3}}(?!\p{{L}})",
-    "birth_date": r"(?<![0-9.-])(?:[0-3]?[0-9][./-][01]?[0-9][./-](?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9])(?![0-9.-])",
-    "national_number": rf"(?<![0-9A-Za-z-])(?:{ACCOUNT})|"
-    r"(?<![0-9A-Za-z-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}(?:\x20?[0-9]{4}){3,7}+)(?![0-9A-Za-z-])",
+    rf"|(?<=(?<!\p{{L}})(?i:{NAME_WORDS}):?\x20)\p{{Lu}}\p{{Ll}}{{1,20}}(?:[\x20-]\p{{Lu}}\p{{Ll}}{{1,20}}){{1,3}}(?!\p{{L}}))",
+    "birth_date": r"(?=[0-9])(?<![0-9.-])(?:[0-3]?[0-9][./-][01]?[0-9][./-](?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9])(?![0-9.-])",
+    "national_number": rf"(?=[A-Z0-9]{{2}}[0-9][0-9-])(?<![0-9A-Za-z-])(?:{ACCOUNT}|"
+    r"(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}(?:\x20?[0-9]{4}){3,7}+)(?![0-9A-Za-z-]))",
 }
 #: Forms that hardly anything else has.
 STRICT_FORM = r"^(?:(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\b|[0-9]{3}-[0-9]{2}-[0-9]{4}$|[A-Z]{2}[0-9]{2})"
@@ -71,7 +72,7 @@ def _base(text: Column) -> Column:
         return (F.length(value) <= 3) & (F.coalesce(value.try_cast("int"), F.lit(0)) <= 255)
 
     return F.concat(
-        as_kind(matches(text, EMAIL), "email", 0),
+        as_kind(matches(F.when(text.contains("@"), text), EMAIL), "email", 0),
         as_kind(matches(text, IP, lambda v: F.forall(F.split(v, r"\."), small)), "ip", 1),
         as_kind(matches(text, CARD, lambda v: digits(v, 12, 19) & F.call_function("luhn_check", F.regexp_replace(v, "[^0-9]", ""))), "card", 2),
         as_kind(matches(text, PHONE, lambda v: digits(v, 9, 15)), "phone", 3),
