gateway_device_check: match gateway lines in one pass over the readings

Symptom: the comparison wrote 305 MB and read 396 MB of shuffle data for 84 MB of tables (3 million device readings, 146,131 gateway readings).
Evidence: the readings without repeats were read twice, once for partners on the same day and once for the last reading of each day; the second use spread 60 MB of partial maxima, and rows carried their time twice.
Fix: one window over each vehicle and day gives both; its few rows (lines and ends of days) are stored and joined from there. Only days with gateway lines go into the join. No table is broadcast by request.
Effect: at 1 GB of input CPU 1075 -> 564 s, shuffle 3.34 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.68 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 4824 -> 2396 s, shuffle 21.49 -> 14.30 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 4.19 GB, longest task 73 -> 60 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 935 -> 549 s, shuffle 3.17 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.66 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -60,30 +60,36 @@ def gateway_device_check(gateway: DataFrame, telemetry: DataFrame) -> DataFrame:
 
     The partner is looked for among the readings of the same day first. Where there is none,
     it is the last one of an earlier day, which a table with one row for each vehicle and day gives.
+    Both come from one pass over the readings, whose few remaining rows are stored.
     """
-    taken = F.struct(F.col("event_time").alias("device_time"), "msg_id", *MEASURES)
-    devices = first_deliveries(telemetry.select("msg_id", "received_at", "vehicle_id", "event_time", *MEASURES))
-    devices = devices.select("vehicle_id", "event_time", F.to_date("event_time").alias("day"), taken.alias("device"))
+    devices = first_deliveries(telemetry.select("msg_id", "received_at", "vehicle_id", "event_time", *MEASURES)).drop("received_at")
+    lines = gateway.select("vehicle_id", "event_time", *MEASURES, F.struct("line_id", "file_name").alias("line"))
+    both = devices.unionByName(lines, allowMissingColumns=True).withColumn("day", F.to_date("event_time"))
+    both = both.repartition("vehicle_id", "day")  # here, so that the columns made below are not sent along
 
-    lines = gateway.select(
-        "vehicle_id", "event_time", F.to_date("event_time").alias("day"), F.struct("line_id", "file_name", *MEASURES).alias("line")
-    )
-    both = devices.unionByName(lines, allowMissingColumns=True)
     # At the same instant a device reading comes before the lines, the one with the largest message id last.
-    order = [F.asc("event_time"), F.asc_nulls_first("line.line_id"), F.asc("device.msg_id")]
-    same_day = Window.partitionBy("vehicle_id", "day").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    matched = both.withColumn("partner", F.last("device", ignorenulls=True).over(same_day)).where(F.col("line").isNotNull())
+    in_order = Window.partitionBy("vehicle_id", "day").orderBy(F.asc("event_time"), F.asc_nulls_first("line.line_id"), F.asc("msg_id"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    taken = F.when(F.col("line").isNull(), F.struct(F.col("event_time").alias("device_time"), "msg_id", *MEASURES))
+    seen = both.select(
+        "vehicle_id", "day", "event_time", *MEASURES, "line",
+        F.last(taken, ignorenulls=True).over(so_far).alias("partner"),
+        F.count("line").over(so_far).alias("lines"),
+        F.lead(F.lit(False), 1, True).over(in_order).alias("ends_day"),
+    ).where(F.col("line").isNotNull() | F.col("ends_day"))
+    spark = telemetry.sparkSession
+    seen = storage.stage_parquet(spark, seen, fresh_folder(spark, "gateway_partners"))
 
     before = Window.partitionBy("vehicle_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = both.groupBy("vehicle_id", "day").agg(F.max("device").alias("latest"))
-    days = days.select("vehicle_id", "day", F.last("latest", ignorenulls=True).over(before).alias("earlier"))
-    found = matched.join(days, ["vehicle_id", "day"], "left").withColumn("partner", F.coalesce("partner", "earlier"))
+    days = seen.where("ends_day").select("vehicle_id", "day", "lines", F.last("partner", ignorenulls=True).over(before).alias("earlier"))
+    found = seen.where(F.col("line").isNotNull()).drop("lines").join(days.where("lines > 0"), ["vehicle_id", "day"], "left")
+    found = found.withColumn("partner", F.coalesce("partner", "earlier"))
 
     age = F.timestamp_diff("MICROSECOND", F.col("partner.device_time"), F.col("event_time"))
     return found.select(
         "line.line_id", "line.file_name", "vehicle_id", "event_time", "partner.msg_id", "partner.device_time",
         F.floor(age / F.lit(1_000_000)).cast("bigint").alias("age_seconds"),
-        *[(F.col(f"line.{name}").cast("bigint") - F.col(f"partner.{name}")).alias(f"{name}_diff") for name in MEASURES],
+        *[(F.col(name).cast("bigint") - F.col(f"partner.{name}")).alias(f"{name}_diff") for name in MEASURES],
     )
 
 

@@ -62,6 +62,24 @@ def test_last_device_reading_before_a_gateway_reading(spark):
     assert found[4].age_seconds == (3 * day - 10) * 60 and found[1].age_seconds is None
 
 
+def test_gateway_check_on_odd_rows(spark):
+    day = 24 * 60
+    devices = telemetry(
+        spark, reading(1, "V1", 40, 70, 9), reading(1, "V1", 40, 70, 9), reading(2, "V1", 50, 70, 9, minutes=30),  # the day ends with a device reading
+        reading(3, "V2", 60, 70, 9), reading(4, None, 70, 70, 9), reading(5, None, 70, 70, 9, minutes=-day),
+    )
+    gateway = lines(
+        spark, line(1, "V1", 10), line(2, "V1", 10), line(3, "V1", 2 * day), line(4, "V1", 3 * day),  # days without a device reading
+        line(5, "V2", 5), line(6, "V2", day, speed=None),  # the day ends with a line
+        line(7, "V3", 0), line(8, None, 1), line(9, None, day),
+    )
+    found = {r.line_id: (r.msg_id, r.speed_diff) for r in history.gateway_device_check(gateway, devices).collect()}
+    # Lines without a vehicle id have partners on the same day only.
+    assert found == {1: (1, 10), 2: (1, 10), 3: (2, 0), 4: (2, 0), 5: (3, -10), 6: (3, None), 7: (None, None), 8: (4, -20), 9: (None, None)}
+    assert history.gateway_device_check(gateway, devices.where("false")).where("msg_id is null").count() == 9
+    assert history.gateway_device_check(gateway.where("false"), devices).count() == 0
+
+
 def test_trips_end_after_more_than_half_an_hour(spark):
     vehicles = frames(spark)[1]
     midnight = 16 * 60  # rows start at 8 in the morning
@@ -119,3 +137,8 @@ def test_gateway_check_never_sorts_a_vehicles_whole_history(spark, small_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
     assert joins and all("[vehicle_id" in line and "day" in line for line in joins)
+
+
+def test_gateway_check_passes_over_the_readings_once(spark, small_dir):
+    plan = history.gateway_device_check_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "gateway_partners" in plan and "telemetry.parquet" not in plan and "hashpartitioning(msg_id" not in plan
